@@ -15,6 +15,7 @@ from moodflow.operators import lexicon as lx
 from moodflow.operators import text as txo
 from moodflow.operators import tweets as tw
 from moodflow.sources import sinks, tables
+from moodflow.plans import sql_fragments as sq
 from moodflow.sources.storage import work_dir
 
 
@@ -104,3 +105,64 @@ def label_by_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_is_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows whose text is NULL, empty or only white space."""
     return tables.feed(spark, tables_dir).where(tx.is_blank("text"))
+
+
+
+# DuckDB restatements of the jobs above; the test suite compares each job with its SQL.
+
+FEED_LABEL_COUNTS_SQL = f"""WITH {sq.LEXICON_CTE},
+{sq.feed_rows_cte()},
+{sq.scored_rows_cte("feed_rows", "")}
+SELECT sentiment, count(*) AS n FROM doc_scores GROUP BY sentiment"""
+
+ARCHIVE_LABEL_COUNTS_SQL = f"""WITH {sq.LEXICON_CTE},
+archive_rows AS (SELECT row_number() OVER () AS rid, text FROM tweet_archive),
+{sq.scored_rows_cte("archive_rows", "")}
+SELECT sentiment, count(*) AS n FROM doc_scores GROUP BY sentiment"""
+
+PARSED_LEXICON_SQL = f"""WITH {sq.LEXICON_CTE}
+SELECT word, score FROM lexicon"""
+
+FLIPPED_LEXICON_SQL = f"""WITH {sq.LEXICON_CTE}
+SELECT word, score FROM flipped"""
+
+FILLED_TEXT_SQL = """SELECT id, fetched_at, coalesce(text, 'None') AS text FROM tweet_feed"""
+
+CLEANED_TEXT_SQL = f"""SELECT id, fetched_at, {sq.clean_sql("coalesce(text, 'None')")} AS clean FROM tweet_feed"""
+
+_TOKENS_CTE = f"""cleaned AS (
+    SELECT row_number() OVER () AS rid, id, fetched_at,
+           regexp_extract_all({sq.clean_sql("coalesce(text, 'None')")}, '[^{sq.WS}]+') AS toks
+    FROM tweet_feed
+),
+token_rows AS (
+    SELECT rid, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position, unnest(toks) AS token
+    FROM cleaned
+),
+tokens AS (
+    SELECT c.id, c.fetched_at, t.position, t.token
+    FROM cleaned c LEFT JOIN token_rows t ON t.rid = c.rid
+)"""
+
+FEED_TOKENS_SQL = f"""WITH {_TOKENS_CTE}
+SELECT id, fetched_at, position, token FROM tokens"""
+
+FEED_WORDS_SQL = f"""WITH {_TOKENS_CTE}
+SELECT id, fetched_at, position, token, lower(regexp_extract(token, '^#?[a-zA-Z_]*')) AS word FROM tokens"""
+
+FEED_WORD_SCORES_SQL = f"""WITH {sq.LEXICON_CTE}, {_TOKENS_CTE},
+words AS (
+    SELECT id, fetched_at, position, token, lower(regexp_extract(token, '^#?[a-zA-Z_]*')) AS word FROM tokens
+)
+SELECT w.id, w.fetched_at, w.position, w.token, w.word, CAST(coalesce(m.score, 0) AS INTEGER) AS score
+FROM words w LEFT JOIN matchable m ON m.word = w.word"""
+
+FEED_ROW_SCORES_SQL = f"""WITH {sq.LEXICON_CTE},
+{sq.feed_rows_cte()},
+{sq.scored_rows_cte("feed_rows", "id, fetched_at")}
+SELECT id, fetched_at, pos, neg, n_tokens FROM doc_scores"""
+
+FEED_ROW_LABELS_SQL = f"""WITH {sq.LEXICON_CTE},
+{sq.feed_rows_cte()},
+{sq.scored_rows_cte("feed_rows", "id, fetched_at")}
+SELECT id, fetched_at, pos, neg, n_tokens, sentiment FROM doc_scores"""

@@ -12,8 +12,9 @@ WS = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202
 def clean_sql(text: str) -> str:
     """DuckDB expression for the cleaned text of a (non-NULL) text expression.
 
-    DuckDB lower-cases U+0130 to a plain 'i'; Python and Java give 'i' plus a
-    combining dot, so that one letter is spelled out first.
+    DuckDB lower-cases U+0130 to a plain 'i' and every capital sigma to the
+    medial form; Python and Java give 'i' plus a combining dot and use the final
+    sigma at the end of a word, so those two letters are spelled out first.
     """
     out = text
     for pattern in (r"@[A-Za-z0-9_]+", r"#[A-Z0-9]+", r"RT : ", r"https?://[A-Za-z0-9./]+", r"&amp;"):
@@ -21,6 +22,8 @@ def clean_sql(text: str) -> str:
     out = f"replace({out}, chr(240) || chr(376) || chr(8482), '')"
     out = f"replace({out}, chr(10), ' ')"
     out = f"replace({out}, chr(304), 'i' || chr(775))"
+    # A capital sigma that ends a word after a letter lower-cases to the final form.
+    out = f"regexp_replace({out}, '(\\pL)\u03a3($|[^\\pL])', '\\1\u03c2\\2', 'g')"
     return f"lower({out})"
 
 
@@ -77,3 +80,53 @@ doc_scores AS (
                 ELSE 'Neutral' END AS sentiment
     FROM doc_clean c LEFT JOIN doc_sums s ON s.rid = c.rid
 )"""
+
+
+def feed_rows_cte(extra: str = "") -> str:
+    """``feed_rows``: every feed landing with a row number and flat attributes."""
+    more = f", {extra}" if extra else ""
+    return f"""
+feed_rows AS (
+    SELECT row_number() OVER () AS rid, id, fetched_at, "user".screen_name AS screen_name,
+           created_at, lang{more}, text
+    FROM tweet_feed
+)"""
+
+
+FEED_KEYS = "id, fetched_at, screen_name, created_at, lang"
+
+
+def post_labels_cte(extra: str = "") -> str:
+    """CTEs ending in ``post_labels``: each post's scores from its latest landing."""
+    keys = FEED_KEYS + (f", {extra}" if extra else "")
+    return f"""{LEXICON_CTE},
+{feed_rows_cte(extra)},
+{scored_rows_cte("feed_rows", keys)},
+post_labels AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM doc_scores
+    ) WHERE rn = 1
+)"""
+
+
+def utc_day_sql(ts: str) -> str:
+    return f"CAST(timezone('UTC', {ts}) AS DATE)"
+
+
+def latest_feed_cte() -> str:
+    """``latest_feed``: the latest landing of every post, all feed columns."""
+    return """
+latest_feed AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM tweet_feed
+    ) WHERE rn = 1
+)"""
+
+
+def words_sql(text: str) -> str:
+    """DuckDB list of the non-empty normalized words of a text (NULL text as 'None')."""
+    clean = clean_sql(f"coalesce({text}, 'None')")
+    return (
+        f"list_filter(list_transform(regexp_extract_all({clean}, '[^{WS}]+'), "
+        f"t -> lower(regexp_extract(t, '^#?[a-zA-Z_]*'))), w -> w <> '')"
+    )

@@ -1,0 +1,27 @@
+"""Each job against its DuckDB restatement over the stored tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from moodflow.plans import sentiment
+
+CASES = [
+    (sentiment.lexicon_sentiment, sentiment.FEED_LABEL_COUNTS_SQL),
+    (sentiment.archive_sentiment, sentiment.ARCHIVE_LABEL_COUNTS_SQL),
+    (sentiment.load_lexicon, sentiment.PARSED_LEXICON_SQL),
+    (sentiment.flip_negators, sentiment.FLIPPED_LEXICON_SQL),
+    (sentiment.fill_missing_text, sentiment.FILLED_TEXT_SQL),
+    (sentiment.clean_text, sentiment.CLEANED_TEXT_SQL),
+    (sentiment.tokenize, sentiment.FEED_TOKENS_SQL),
+    (sentiment.normalize_tokens, sentiment.FEED_WORDS_SQL),
+    (sentiment.lookup_scores, sentiment.FEED_WORD_SCORES_SQL),
+    (sentiment.score_documents, sentiment.FEED_ROW_SCORES_SQL),
+    (sentiment.label_by_ratio, sentiment.FEED_ROW_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, medium_tables, job, sql):
+    assert_same_rows(job(spark, medium_tables), sql, medium_tables)
