@@ -19,6 +19,7 @@ from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
 from moodflow.operators.joins import lookup_join
 from moodflow.operators.ranking import top_k, top_k_per_group
+from moodflow.plans import sql_fragments as sq
 from moodflow.plans.posts import latest_features, post_labels
 from moodflow.plans.sentiment import feed_lexicon
 from moodflow.sources import tables
@@ -360,3 +361,178 @@ def sample_posts_by_label(
     return sampled.select(
         "sentiment", "id", "screen_name", "created_at", "pos", "neg", F.col("post_text").alias("text")
     )
+
+
+# DuckDB restatements of the reports; the test suite compares each report with its SQL.
+
+DAILY_SENTIMENT_SQL = f"""WITH {sq.post_labels_cte()},
+daily AS (
+    SELECT {sq.utc_day_sql("created_at")} AS day, sentiment, count(*) AS n FROM post_labels GROUP BY ALL
+)
+SELECT day, sentiment, n, n / sum(n) OVER (PARTITION BY day) AS share FROM daily"""
+
+SENTIMENT_BY_LANGUAGE_SQL = f"""WITH {sq.post_labels_cte()}
+SELECT lang, sentiment, count(*) AS n FROM post_labels GROUP BY ALL"""
+
+SENTIMENT_BY_ACCOUNT_SQL = f"""WITH {sq.post_labels_cte()}
+SELECT screen_name, count(*) AS n_posts,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
+       avg(pos + neg) AS mean_net
+FROM post_labels WHERE screen_name IS NOT NULL GROUP BY screen_name"""
+
+ACCOUNT_DAILY_SENTIMENT_SQL = f"""WITH {sq.post_labels_cte()}
+SELECT screen_name, {sq.utc_day_sql("created_at")} AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral
+FROM post_labels WHERE screen_name IS NOT NULL GROUP BY ALL"""
+
+TOP_ACCOUNTS_SQL = """WITH counts AS (
+    SELECT "user".screen_name AS screen_name, count(DISTINCT id) AS n_posts
+    FROM tweet_feed WHERE "user".screen_name IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, screen_name) AS INTEGER) AS rank, screen_name, n_posts
+FROM counts ORDER BY n_posts DESC, screen_name LIMIT 20"""
+
+ENGAGEMENT_BY_SENTIMENT_SQL = f"""WITH {sq.post_labels_cte("favorite_count, retweet_count")}
+SELECT sentiment, count(*) AS n_posts, CAST(sum(favorite_count) AS BIGINT) AS likes,
+       CAST(sum(retweet_count) AS BIGINT) AS reposts, avg(favorite_count) AS avg_likes
+FROM post_labels GROUP BY sentiment"""
+
+
+def _item_rank_sql(items_expr: str, item: str, k: int, exclude_hash: bool = False) -> str:
+    where = f"WHERE NOT starts_with({item}, '#')" if exclude_hash else ""
+    return f"""WITH {sq.latest_feed_cte()},
+items AS (SELECT id, unnest({items_expr}) AS {item} FROM latest_feed),
+counts AS (
+    SELECT {item}, count(*) AS n, count(DISTINCT id) AS n_posts FROM items {where} GROUP BY {item}
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, {item}) AS INTEGER) AS rank, {item}, n, n_posts
+FROM counts ORDER BY n DESC, {item} LIMIT {k}"""
+
+
+_HASHTAGS = "list_transform(regexp_extract_all(text, '(^|[^A-Za-z0-9_])(#[A-Za-z0-9_]+)', 2), lambda t: lower(t))"
+_MENTIONS = "regexp_extract_all(text, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2)"
+
+TOP_WORDS_SQL = _item_rank_sql(sq.words_sql("text"), "word", 100)
+TOP_HASHTAGS_SQL = _item_rank_sql(_HASHTAGS, "tag", 50)
+TOP_MENTIONS_SQL = _item_rank_sql(_MENTIONS, "handle", 50)
+
+WORD_CONTRIBUTIONS_SQL = f"""WITH {sq.LEXICON_CTE}, {sq.latest_feed_cte()},
+items AS (SELECT id, unnest({sq.words_sql("text")}) AS word FROM latest_feed)
+SELECT m.word, CAST(m.score AS INTEGER) AS score, count(*) AS n, count(DISTINCT i.id) AS n_posts,
+       CAST(m.score * count(*) AS BIGINT) AS total
+FROM items i JOIN matchable m ON m.word = i.word GROUP BY m.word, m.score"""
+
+UNMATCHED_WORDS_SQL = f"""WITH {sq.LEXICON_CTE}, {sq.latest_feed_cte()},
+items AS (SELECT id, unnest({sq.words_sql("text")}) AS word FROM latest_feed),
+counts AS (
+    SELECT word, count(*) AS n, count(DISTINCT id) AS n_posts FROM items
+    WHERE NOT starts_with(word, '#') AND word NOT IN (SELECT word FROM lexicon WHERE word IS NOT NULL)
+    GROUP BY word
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n, n_posts
+FROM counts ORDER BY n DESC, word LIMIT 100"""
+
+LEXICON_COVERAGE_DAILY_SQL = f"""WITH {sq.LEXICON_CTE}, {sq.latest_feed_cte()},
+posts AS (SELECT row_number() OVER () AS rid, created_at, text FROM latest_feed),
+toks AS (
+    SELECT rid, unnest(regexp_extract_all({sq.clean_sql("coalesce(text, 'None')")}, '[^{sq.WS}]+')) AS token FROM posts
+),
+scored AS (
+    SELECT t.rid, coalesce(m.score, 0) AS score FROM toks t
+    LEFT JOIN matchable m ON m.word = lower(regexp_extract(t.token, '^#?[a-zA-Z_]*'))
+),
+per_post AS (
+    SELECT p.rid, p.created_at, count(s.rid) AS n_tokens, count(s.rid) FILTER (WHERE s.score <> 0) AS n_scored
+    FROM posts p LEFT JOIN scored s ON s.rid = p.rid GROUP BY p.rid, p.created_at
+)
+SELECT {sq.utc_day_sql("created_at")} AS day, CAST(sum(n_tokens) AS BIGINT) AS n_tokens,
+       CAST(sum(n_scored) AS BIGINT) AS n_scored,
+       CASE WHEN sum(n_tokens) > 0 THEN sum(n_scored) / sum(n_tokens) END AS coverage
+FROM per_post GROUP BY 1"""
+
+MOST_NEGATIVE_POSTS_SQL = f"""WITH {sq.post_labels_cte()},
+ranked AS (
+    SELECT {sq.utc_day_sql("created_at")} AS day, id, screen_name, pos + neg AS net,
+           CAST(row_number() OVER (PARTITION BY {sq.utc_day_sql("created_at")} ORDER BY pos + neg, id) AS INTEGER) AS rank
+    FROM post_labels
+)
+SELECT day, rank, id, screen_name, net FROM ranked WHERE rank <= 10"""
+
+RETWEET_SHARE_DAILY_SQL = f"""WITH {sq.latest_feed_cte()}
+SELECT {sq.utc_day_sql("created_at")} AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE starts_with(text, 'RT @')) AS n_retweets,
+       count(*) FILTER (WHERE starts_with(text, 'RT @')) / count(*) AS share
+FROM latest_feed GROUP BY 1"""
+
+ROLLING_SENTIMENT_7D_SQL = f"""WITH {sq.post_labels_cte()},
+daily AS (
+    SELECT {sq.utc_day_sql("created_at")} AS day, count(*) AS n,
+           count(*) FILTER (WHERE sentiment = 'Positive') AS n_pos,
+           count(*) FILTER (WHERE sentiment = 'Negative') AS n_neg
+    FROM post_labels GROUP BY 1
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily
+),
+filled AS (
+    SELECT c.day, coalesce(d.n, 0) AS n, coalesce(d.n_pos, 0) AS n_pos, coalesce(d.n_neg, 0) AS n_neg
+    FROM calendar c LEFT JOIN daily d ON d.day = c.day
+),
+rolled AS (
+    SELECT day,
+           sum(n) OVER w AS n_posts, sum(n_pos) OVER w - sum(n_neg) OVER w AS net
+    FROM filled WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+)
+SELECT day, CAST(n_posts AS BIGINT) AS n_posts, CASE WHEN n_posts > 0 THEN net / n_posts END AS net_share FROM rolled"""
+
+HOURLY_ACTIVITY_SQL = """SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour, count(*) AS n_rows,
+       count(DISTINCT id) AS n_posts, count(DISTINCT "user".screen_name) AS n_accounts
+FROM tweet_feed GROUP BY 1"""
+
+REPEATED_TEXTS_SQL = f"""WITH {sq.latest_feed_cte()},
+cleaned AS (
+    SELECT id, "user".screen_name AS screen_name, created_at,
+           regexp_replace({sq.clean_sql("text")}, '^[{sq.WS}]+|[{sq.WS}]+$', '', 'g') AS clean
+    FROM latest_feed WHERE text IS NOT NULL
+)
+SELECT clean, count(*) AS n_posts, count(DISTINCT screen_name) AS n_accounts,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM cleaned WHERE clean <> '' GROUP BY clean HAVING count(*) >= 3"""
+
+ENGAGEMENT_GROWTH_SQL = """WITH landings AS (
+    SELECT id, fetched_at, any_value(favorite_count) AS fav, any_value(retweet_count) AS rt
+    FROM tweet_feed GROUP BY id, fetched_at
+),
+per_post AS (
+    SELECT id, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS n_landings
+    FROM landings GROUP BY id HAVING count(*) >= 2
+)
+SELECT p.id, p.first_at, p.last_at, p.n_landings,
+       l2.fav - l1.fav AS like_gain, l2.rt - l1.rt AS repost_gain
+FROM per_post p
+JOIN landings l1 ON l1.id = p.id AND l1.fetched_at = p.first_at
+JOIN landings l2 ON l2.id = p.id AND l2.fetched_at = p.last_at"""
+
+ARRIVAL_LAG_REPORT_SQL = f"""WITH lags AS (
+    SELECT {sq.utc_day_sql("fetched_at")} AS day,
+           epoch_us(fetched_at) - epoch_us(created_at) AS lag_us,
+           CAST(floor((epoch_us(fetched_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS lag_s
+    FROM tweet_feed
+)
+SELECT day, count(*) AS n_rows, max(lag_s) AS max_lag_s,
+       CAST(quantile_disc(lag_s, 0.5) AS BIGINT) AS median_lag_s,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS n_over_1h,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS n_over_1d
+FROM lags GROUP BY day"""
+
+SENTIMENT_BY_HASHTAG_SQL = f"""WITH {sq.post_labels_cte()},
+{sq.latest_feed_cte()},
+items AS (SELECT id, unnest({_HASHTAGS}) AS tag FROM latest_feed),
+counts AS (SELECT tag, count(*) AS n FROM items GROUP BY tag),
+top AS (SELECT tag FROM counts ORDER BY n DESC, tag LIMIT 50),
+tagged AS (SELECT DISTINCT i.id, i.tag FROM items i JOIN top t ON t.tag = i.tag)
+SELECT g.tag, p.sentiment, count(*) AS n FROM tagged g JOIN post_labels p ON p.id = g.id GROUP BY ALL"""

@@ -128,5 +128,5 @@ def words_sql(text: str) -> str:
     clean = clean_sql(f"coalesce({text}, 'None')")
     return (
         f"list_filter(list_transform(regexp_extract_all({clean}, '[^{WS}]+'), "
-        f"t -> lower(regexp_extract(t, '^#?[a-zA-Z_]*'))), w -> w <> '')"
+        f"lambda t: lower(regexp_extract(t, '^#?[a-zA-Z_]*'))), lambda w: w <> '')"
     )
