@@ -1,0 +1,61 @@
+"""Bounded-memory frequent items: Misra-Gries summaries built per task and merged.
+
+Each task folds its Arrow batches into a summary of at most ``k`` counters:
+after adding a batch's exact counts, the (k+1)-th largest counter is subtracted
+from all of them and non-positive ones are dropped.  Summaries merged this way
+(Agarwal et al., "Mergeable Summaries", 2012) undercount any item by at most
+N / (k + 1), where N is the number of items seen, and never overcount.  Adding
+the per-task summaries keeps that bound, so the merge is a plain sum by item.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, est long, seen long"
+
+
+def _summarize(k: int):
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            column = batch.column(0)
+            if len(column) == 0:
+                continue
+            counted = pc.value_counts(pc.drop_null(column))
+            seen += len(column) - column.null_count
+            if len(counted) == 0:
+                continue
+            batch_counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counted.field("values").to_pylist(),
+            )
+            counters = counters.add(batch_counts, fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        items = list(counters.index) + [None]
+        ests = list(counters.to_numpy(dtype="int64")) + [0]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(items, pa.string()), pa.array(ests, pa.int64()), pa.array([0] * len(counters) + [seen], pa.int64())],
+            names=["item", "est", "seen"],
+        )
+
+    return fold
+
+
+def misra_gries(items: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """Merged summary: (item, est) for candidate items, plus one row (NULL, 0, N) with the total seen.
+
+    ``est`` is a lower bound of the item's count, short by at most N / (k + 1).
+    The result holds at most ``k`` rows per input partition.
+    """
+    per_task = items.select(F.col(column).cast("string")).mapInArrow(_summarize(k), SUMMARY_SCHEMA)
+    return per_task.groupBy("item").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))

@@ -39,6 +39,11 @@ def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("post_id", "text", tw.polarity("code").alias("polarity"))
 
 
+def decode_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """post_id, text and decoded polarity of every training post, repeats kept."""
+    return labelled_posts(spark, tables_dir)
+
+
 def train(labelled: DataFrame, smoothing: float = 1.0, out_dir: str | None = None,
           spark: SparkSession | None = None) -> TrainedModel:
     """Fit the model on (text, polarity) rows and write it as a table under ``out_dir``.

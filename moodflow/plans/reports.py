@@ -19,10 +19,12 @@ from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
 from moodflow.operators.joins import lookup_join
 from moodflow.operators.ranking import top_k, top_k_per_group
+from moodflow.operators.sketches import misra_gries
 from moodflow.plans import sql_fragments as sq
 from moodflow.plans.posts import latest_features, post_labels
 from moodflow.plans.sentiment import feed_lexicon
-from moodflow.sources import tables
+from moodflow.sources import sinks, tables
+from moodflow.sources.storage import work_dir
 
 
 def _is(label: str):
@@ -363,6 +365,26 @@ def sample_posts_by_label(
     )
 
 
+
+def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.005, k: int = 2000) -> DataFrame:
+    """Words making up at least ``support`` of all normalized words, from one bounded-memory pass.
+
+    Every landing counts.  Each task keeps a Misra-Gries summary of ``k``
+    counters, so memory does not grow with the vocabulary; estimates undercount
+    by at most N / (k + 1).  Words whose estimate reaches ``support * N`` minus
+    that bound are reported, which keeps every word at or above the support.
+    """
+    feed = tables.feed(spark, tables_dir).select("text")
+    words = feed.select(F.explode(_normalized_words(F.col("text"))).alias("word"))
+    path = work_dir(spark, "heavy_hitters")
+    sinks.write_table(misra_gries(words, "word", k), path)
+    summary = spark.read.parquet(path)
+    total = summary.agg(F.sum("seen")).first()[0] or 0
+    floor = support * total - total / (k + 1)
+    return summary.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(floor))).select(
+        F.col("item").alias("word"), F.col("est").alias("est_n")
+    )
+
 # DuckDB restatements of the reports; the test suite compares each report with its SQL.
 
 DAILY_SENTIMENT_SQL = f"""WITH {sq.post_labels_cte()},

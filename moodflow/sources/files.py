@@ -72,7 +72,7 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
 
     The file is read whole (a lexicon is a small side input) so lines keep their order.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     # A final line break ends the last line; it does not start an empty one.
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = whole.select(F.posexplode(F.split(body, "\n")).alias("pos", "entry"))
