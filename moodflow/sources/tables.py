@@ -21,9 +21,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table of the folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is read by one task, which
+    then does all of the text work alone.  Large inputs have many splits and
+    are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """One stored table of the folder, spread over the cores if it has too few splits."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_small else df
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +52,7 @@ def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lexicon file as (line_no, entry) rows."""
-    return read_table(spark, tables_dir, LEXICON_LINES)
+    return read_table(spark, tables_dir, LEXICON_LINES, spread_small=False)
 
 
 def training_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,4 +62,4 @@ def training_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword searches: search_id, name, terms, since, until, lang."""
-    return read_table(spark, tables_dir, SEARCHES)
+    return read_table(spark, tables_dir, SEARCHES, spread_small=False)
