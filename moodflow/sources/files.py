@@ -14,8 +14,10 @@ from moodflow.functions.time import ARCHIVE_TIME_FORMAT, parse_archive_time
 from moodflow.sources import schemas
 
 # CSV dialect of the archive and corpora: '"' quotes and doubles itself; outer
-# spaces are data; times carry their UTC offset.
+# spaces are data; times carry their UTC offset.  An explicit LF record
+# separator also stops the reader from turning CR LF inside quotes into LF.
 CSV_OPTIONS = {
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
