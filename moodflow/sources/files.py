@@ -103,3 +103,26 @@ def ingest_tweet_feed(
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.json(path)
     return spark.read.schema(schemas.FEED).options(**options).json(path)
+
+
+TRAINING_FILE_SCHEMA = (
+    "code string, post_id bigint, posted_at string, query string, screen_name string, text string"
+)
+
+
+def scan_training_file(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", header: bool = False
+) -> DataFrame:
+    """A raw labelled-posts CSV (code, post_id, posted_at, query, screen_name, text).
+
+    Such files are usually Latin-1; the code stays text so off-list values such
+    as ' 4' or '4.0' survive for the quality checks.
+    """
+    return (
+        spark.read.schema(TRAINING_FILE_SCHEMA)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("header", str(header).lower())
+        .option("encoding", encoding)
+        .csv(path)
+    )
