@@ -89,7 +89,9 @@ def model_table(counts: DataFrame, totals: ModelTotals, smoothing: float = 1.0)
     a = float(smoothing)
     den_pos = totals.t_pos + a * totals.vocabulary
     den_neg = totals.t_neg + a * totals.vocabulary
-    log_ratio = F.log((F.col("n_pos") + a) / F.lit(den_pos)) - F.log((F.col("n_neg") + a) / F.lit(den_neg))
+    # ln P(w|pos) - ln P(w|neg), written so that words with equal count ratios get
+    # bit-identical values and rank ties are decided by the word alone.
+    log_ratio = F.log((F.col("n_pos") + a) / (F.col("n_neg") + a)) + F.lit(math.log(den_neg / den_pos))
     return counts.where(F.col("word") != _ROW_MARKER).select(
         "word",
         F.col("n_pos").cast("long").alias("n_pos"),

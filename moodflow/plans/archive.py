@@ -73,3 +73,27 @@ def archive_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("in_feed") & ~F.col("in_archive")).alias("only_feed"),
         F.count_if(F.col("in_feed") & F.col("in_archive")).alias("both"),
     )
+
+
+# DuckDB restatements; the test suite compares each job with its SQL.
+
+_PARSED_DAY = (
+    "CASE WHEN regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}') "
+    "THEN CAST(timezone('UTC', try_strptime(created_at, '%Y-%m-%d %H:%M:%S%z')) AS DATE) END"
+)
+
+RECONCILE_SQL = f"""WITH feed_ids AS (
+    SELECT id, CAST(timezone('UTC', max(created_at)) AS DATE) AS day FROM tweet_feed GROUP BY id
+),
+archive_ids AS (
+    SELECT id, min({_PARSED_DAY}) AS day FROM tweet_archive GROUP BY id
+),
+both_sides AS (
+    SELECT coalesce(f.id, a.id) AS id, f.id IS NOT NULL AS in_feed, a.id IS NOT NULL AS in_archive,
+           CASE WHEN f.id IS NOT NULL THEN f.day ELSE a.day END AS day
+    FROM feed_ids f FULL OUTER JOIN archive_ids a ON a.id = f.id
+)
+SELECT day, count(*) FILTER (WHERE in_archive AND NOT in_feed) AS only_archive,
+       count(*) FILTER (WHERE in_feed AND NOT in_archive) AS only_feed,
+       count(*) FILTER (WHERE in_feed AND in_archive) AS both
+FROM both_sides GROUP BY day"""

@@ -18,6 +18,7 @@ from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
 from moodflow.operators.joins import lookup_join
 from moodflow.operators.ranking import top_k
+from moodflow.plans import sql_fragments as sq
 from moodflow.plans.sentiment import feed_lexicon
 from moodflow.sources import sinks, tables
 from moodflow.sources.storage import work_dir
@@ -260,3 +261,75 @@ def prepare_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str |
     path = out_dir or work_dir(spark, "labelled_corpus")
     sinks.write_labelled_corpus(labelled, path)
     return sinks.read_labelled_corpus(spark, path)
+
+
+# DuckDB restatements; the test suite compares each job with its SQL.
+
+_DECODED = """decoded AS (
+    SELECT post_id, text,
+           CASE code WHEN '0' THEN 'negative' WHEN '4' THEN 'positive' ELSE 'neutral' END AS polarity
+    FROM training_posts
+)"""
+
+DECODED_POLARITY_SQL = f"""WITH {_DECODED} SELECT post_id, text, polarity FROM decoded"""
+
+LABELLED_CORPUS_SQL = f"""WITH {_DECODED} SELECT text, polarity FROM decoded"""
+
+LABEL_BALANCE_SQL = f"""WITH {_DECODED}
+SELECT polarity, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts,
+       count(*) / (SELECT count(*) FROM decoded) AS share
+FROM decoded GROUP BY polarity"""
+
+LEXICON_EVALUATION_SQL = f"""WITH {sq.LEXICON_CTE}, {_DECODED},
+train_rows AS (SELECT row_number() OVER () AS rid, polarity, text FROM decoded),
+{sq.scored_rows_cte("train_rows", "polarity")}
+SELECT polarity AS actual, sentiment AS predicted, count(*) AS n FROM doc_scores GROUP BY ALL"""
+
+MODEL_TABLE_SQL = f"""WITH {_DECODED}, {sq.bayes_model_cte("decoded")}
+SELECT word, n_pos, n_neg, log_ratio, log_prior FROM nb_model"""
+
+_FEED_NB = f"""{_DECODED}, {sq.bayes_model_cte("decoded")},
+feed_rows AS (SELECT row_number() OVER () AS rid, id, fetched_at, text FROM tweet_feed),
+{sq.bayes_scores_cte("feed_rows", "id, fetched_at")}"""
+
+FEED_PROBABILITIES_SQL = f"""WITH {_FEED_NB}
+SELECT id, fetched_at, p_pos, 1 - p_pos AS p_neg FROM nb_scores"""
+
+FEED_PROBABILITY_LABELS_SQL = f"""WITH {_FEED_NB}
+SELECT id, fetched_at, p_pos, {sq.NB_LABEL} AS sentiment FROM nb_scores"""
+
+BAYES_LABEL_COUNTS_SQL = f"""WITH {_FEED_NB}
+SELECT {sq.NB_LABEL} AS sentiment, count(*) AS n FROM nb_scores GROUP BY 1"""
+
+BAYES_CONFUSION_SQL = f"""WITH {_DECODED},
+train AS (SELECT * FROM decoded WHERE post_id % 5 <> 0),
+{sq.bayes_model_cte("train")},
+held_out AS (
+    SELECT row_number() OVER () AS rid, polarity, text FROM decoded
+    WHERE post_id % 5 = 0 AND polarity IN ('positive', 'negative')
+),
+{sq.bayes_scores_cte("held_out", "polarity")}
+SELECT polarity AS actual, {sq.NB_LABEL} AS predicted, count(*) AS n FROM nb_scores GROUP BY ALL"""
+
+TOP_FEATURES_SQL = f"""WITH {_DECODED}, {sq.bayes_model_cte("decoded")},
+frequent AS (SELECT * FROM nb_model WHERE n_pos + n_neg >= 20),
+ranked AS (
+    SELECT 'positive' AS class,
+           CAST(row_number() OVER (ORDER BY log_ratio DESC, word) AS INTEGER) AS rank, word, log_ratio, n_pos, n_neg
+    FROM frequent
+    UNION ALL
+    SELECT 'negative', CAST(row_number() OVER (ORDER BY log_ratio, word) AS INTEGER), word, log_ratio, n_pos, n_neg
+    FROM frequent
+)
+SELECT * FROM ranked WHERE rank <= 25"""
+
+LABEL_AGREEMENT_SQL = f"""WITH {sq.post_labels_cte()}, {_DECODED}, {sq.bayes_model_cte("decoded")},
+latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT row_number() OVER () AS rid, id, text,
+               row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM tweet_feed
+    ) WHERE rn = 1
+),
+{sq.bayes_scores_cte("latest", "id")}
+SELECT p.sentiment AS lexicon, {sq.NB_LABEL.replace("p_pos", "b.p_pos")} AS bayes, count(*) AS n
+FROM post_labels p JOIN nb_scores b ON b.id = p.id GROUP BY ALL"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
+from moodflow.plans import sql_fragments as sq
 from moodflow.plans.sentiment import feed_lexicon
 from moodflow.sources import sinks, tables
 from moodflow.sources.storage import work_dir
@@ -75,3 +76,8 @@ def latest_features(spark: SparkSession, tables_dir: str, features: dict[str, Co
         *[expr.alias(name) for name, expr in features.items()],
     )
     return tw.latest_landing(rows, "id", "fetched_at")
+
+
+# DuckDB restatement of the per-post table; the test suite compares the job with it.
+POST_LABELS_SQL = f"""WITH {sq.post_labels_cte()}
+SELECT id, screen_name, created_at, lang, pos, neg, n_tokens, sentiment FROM post_labels"""

@@ -130,3 +130,74 @@ def words_sql(text: str) -> str:
         f"list_filter(list_transform(regexp_extract_all({clean}, '[^{WS}]+'), "
         f"lambda t: lower(regexp_extract(t, '^#?[a-zA-Z_]*'))), lambda w: w <> '')"
     )
+
+
+def keyword_match_sql(text: str, terms_sql: str) -> str:
+    """DuckDB test: ``text`` holds any of a list of terms as a whole word, ignoring case.
+
+    ``terms_sql`` is a list expression of trimmed, non-empty terms; each term is
+    quoted literally with RE2's \\Q...\\E.
+    """
+    return (
+        f"coalesce(len(list_filter({terms_sql}, lambda t: "
+        f"regexp_matches({text}, '(?i)(^|[^A-Za-z0-9_])\\Q' || t || '\\E($|[^A-Za-z0-9_])'))) > 0, false)"
+    )
+
+
+def trim_ws_sql(s: str) -> str:
+    return f"regexp_replace({s}, '^[{WS}]+|[{WS}]+$', '', 'g')"
+
+
+def utc_midnight_sql(day: str) -> str:
+    return f"CAST({day} AS TIMESTAMP)"
+
+
+def bayes_model_cte(training_rows: str, smoothing: float = 1.0) -> str:
+    """CTEs ending in ``nb_model`` (word, n_pos, n_neg, log_ratio, log_prior) trained on
+    ``training_rows`` (columns text, polarity); neutral rows are dropped."""
+    a = float(smoothing)
+    return f"""
+nb_rows AS (
+    SELECT polarity = 'positive' AS is_pos,
+           list_distinct(regexp_extract_all({clean_sql("coalesce(text, 'None')")}, '[a-z]+')) AS feats
+    FROM {training_rows} WHERE polarity IN ('positive', 'negative')
+),
+nb_class AS (
+    SELECT count(*) FILTER (WHERE is_pos) AS n_pos, count(*) FILTER (WHERE NOT is_pos) AS n_neg FROM nb_rows
+),
+nb_words AS (
+    SELECT word, count(*) FILTER (WHERE is_pos) AS n_pos, count(*) FILTER (WHERE NOT is_pos) AS n_neg
+    FROM (SELECT is_pos, unnest(feats) AS word FROM nb_rows) GROUP BY word
+),
+nb_totals AS (
+    SELECT sum(n_pos) AS t_pos, sum(n_neg) AS t_neg, count(*) AS v FROM nb_words
+),
+nb_model AS (
+    SELECT w.word, CAST(w.n_pos AS BIGINT) AS n_pos, CAST(w.n_neg AS BIGINT) AS n_neg,
+           ln((w.n_pos + {a}) / (w.n_neg + {a})) + ln((t.t_neg + {a} * t.v) / (t.t_pos + {a} * t.v)) AS log_ratio,
+           ln((c.n_pos + {a}) / (c.n_neg + {a})) AS log_prior
+    FROM nb_words w, nb_totals t, nb_class c
+)"""
+
+
+def bayes_scores_cte(source: str, keys: str) -> str:
+    """CTE ``nb_scores`` (keys, p_pos, sentiment) for rows of ``source`` (rid, keys, text)."""
+    return f"""
+nb_feats AS (
+    SELECT rid, {keys},
+           list_distinct(regexp_extract_all({clean_sql("coalesce(text, 'None')")}, '[a-z]+')) AS feats
+    FROM {source}
+),
+nb_evidence AS (
+    SELECT f.rid, coalesce(sum(m.log_ratio), 0) AS evidence
+    FROM (SELECT rid, unnest(feats) AS word FROM nb_feats) f JOIN nb_model m ON m.word = f.word
+    GROUP BY f.rid
+),
+nb_scores AS (
+    SELECT f.rid, {", ".join("f." + k.strip() for k in keys.split(","))},
+           1 / (1 + exp(-((SELECT any_value(log_prior) FROM nb_model) + coalesce(e.evidence, 0)))) AS p_pos
+    FROM nb_feats f LEFT JOIN nb_evidence e ON e.rid = f.rid
+)"""
+
+
+NB_LABEL = "CASE WHEN p_pos >= 0.505 THEN 'Positive' WHEN p_pos <= 0.495 THEN 'Negative' ELSE 'Neutral' END"
