@@ -22,13 +22,14 @@ WHITESPACE = (
 # text is lower-cased only after the last one.
 #   mentions, upper-case hashtags, the retweet marker, URLs, the ampersand
 #   entity, and Windows-1252 debris of an emoji (U+00F0 U+0178 U+2122).
+# Each step is (pattern, is_regex); literal steps use a plain string replace.
 CLEAN_DELETIONS = (
-    r"@[A-Za-z0-9_]+",
-    r"#[A-Z0-9]+",
-    r"RT : ",
-    r"https?://[A-Za-z0-9./]+",
-    r"&amp;",
-    "ðŸ™",
+    (r"@[A-Za-z0-9_]+", True),
+    (r"#[A-Z0-9]+", True),
+    ("RT : ", False),
+    (r"https?://[A-Za-z0-9./]+", True),
+    ("&amp;", False),
+    ("ðŸ™", False),
 )
 
 # A normalized word: the token's leading optional '#' then ASCII letters and '_'.
@@ -54,9 +55,9 @@ def clean_text(text: str | Column) -> Column:
     deleted; each LF becomes one space; nothing is trimmed or collapsed.
     """
     out = _col(text)
-    for pattern in CLEAN_DELETIONS:
-        out = F.regexp_replace(out, pattern, "")
-    out = F.regexp_replace(out, "\n", " ")
+    for pattern, is_regex in CLEAN_DELETIONS:
+        out = F.regexp_replace(out, pattern, "") if is_regex else F.replace(out, F.lit(pattern), F.lit(""))
+    out = F.replace(out, F.lit("\n"), F.lit(" "))
     return F.lower(out)
 
 

@@ -15,8 +15,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def with_row_bound(table: DataFrame, rows: int) -> DataFrame:
+    """Record a proven upper bound on a table's row count, so joins need not count it.
+
+    Filters and projections of the table keep the bound (they cannot add rows);
+    ``lookup_scores`` carries it to the lookup side it derives.
+    """
+    table._moodflow_row_bound = rows
+    return table
+
+
+def row_bound(table: DataFrame) -> int | None:
+    return getattr(table, "_moodflow_row_bound", None)
+
+
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a table has at most ``max_rows`` rows (runs a count, stops early)."""
+    """Whether a table has at most ``max_rows`` rows: its recorded bound, else a count that stops early."""
+    bound = row_bound(table)
+    if bound is not None and bound <= max_rows:
+        return True
     return table.limit(max_rows + 1).count() <= max_rows
 
 

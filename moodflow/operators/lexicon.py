@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
-from moodflow.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from moodflow.operators.joins import MAX_BROADCAST_ROWS, lookup_join, row_bound, with_row_bound
 
 # Words whose own lexicon score is negated; neighbouring words are not affected.
 NEGATORS = ("not", "no", "never")
@@ -77,6 +77,8 @@ def lookup_scores(
     lookup = lexicon.where(F.col("word").rlike(MATCHABLE_WORD)).select(
         "word", F.col("score").alias("_lex_score")
     )
+    if row_bound(lexicon) is not None:
+        lookup = with_row_bound(lookup, row_bound(lexicon))
     joined = lookup_join(words, lookup, "word", "left", max_rows)
     return joined.withColumn("score", F.coalesce(F.col("_lex_score"), F.lit(0))).drop("_lex_score")
 
@@ -158,5 +160,9 @@ def label_texts(
 
 
 def prepared_lexicon(lines: DataFrame, negators: Sequence[str] = NEGATORS) -> DataFrame:
-    """Parsed lexicon with negators flipped: the lookup side of every lexicon job."""
-    return flip_negators(load_lexicon(lines), negators)
+    """Parsed lexicon with negators flipped: the lookup side of every lexicon job.
+
+    It has at most one word per line, so the line count (a metadata-only count
+    for Parquet) bounds its size for the broadcast decision.
+    """
+    return with_row_bound(flip_negators(load_lexicon(lines), negators), lines.count())
