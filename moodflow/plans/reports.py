@@ -286,15 +286,16 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_by_hashtag(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """Label counts of distinct posts for each of the ``k`` most used hashtags.
 
-    One aggregate per tag yields its occurrences and its posts per label, so the
-    top-k cut and the counts come from the same pass.
+    Labels and tags are computed per landing and reduced to each post's latest
+    landing separately (only keys go through the token explode), then meet on
+    id.  One aggregate per tag yields its occurrences and its posts per label,
+    so the top-k cut and the counts come from the same pass.
     """
-    rows = tables.feed(spark, tables_dir).select("id", "fetched_at", tx.hashtags("text").alias("tags"), "text")
-    labelled = lx.label_texts(rows, feed_lexicon(spark, tables_dir), carry=["id", "fetched_at", "tags"])
-    posts = tw.latest_landing(labelled.select("id", "fetched_at", "tags", "sentiment"), "id", "fetched_at")
-    per_post = posts.select("id", "sentiment", F.explode("tags").alias("tag")).groupBy("id", "tag").agg(
-        F.first("sentiment").alias("sentiment"), F.count(F.lit(1)).alias("_occ")
-    )
+    labels = post_labels(spark, tables_dir).select("id", "sentiment")
+    tags = latest_features(spark, tables_dir, {"tags": tx.hashtags("text")}).select("id", "tags")
+    per_post = tags.join(labels, "id").select("id", "sentiment", F.explode("tags").alias("tag")).groupBy(
+        "id", "tag"
+    ).agg(F.first("sentiment").alias("sentiment"), F.count(F.lit(1)).alias("_occ"))
     per_tag = per_post.groupBy("tag").agg(F.sum("_occ").alias("n_occ"), *_label_counts())
     top = per_tag.orderBy(F.col("n_occ").desc(), F.col("tag").asc()).limit(k)
     long = top.select(
@@ -346,26 +347,26 @@ def sample_posts_by_label(
     """A reproducible stratified sample of distinct posts for human review, with their text.
 
     The keep decision hashes the post id with the seed, so all landings of a post
-    agree and the feed can be cut to the largest fraction before anything is
-    scored or shuffled.
+    agree and the feed is cut to the largest fraction before anything is scored
+    or shuffled.  The text is attached to the sampled posts afterwards by their
+    (id, fetched_at), so it never goes through the token explode.
     """
     fractions = fractions or {lx.POSITIVE: 0.05, lx.NEGATIVE: 0.05, lx.NEUTRAL: 0.05}
     bucket = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1_000_000)).cast("double") / 1_000_000
     candidates = tables.feed(spark, tables_dir).where(bucket < F.lit(max(fractions.values())))
     rows = candidates.select(
-        "id", "fetched_at", F.col("user.screen_name").alias("screen_name"), "created_at",
-        F.col("text").alias("post_text"), "text",
+        "id", "fetched_at", F.col("user.screen_name").alias("screen_name"), "created_at", "text"
     )
-    carry = ["id", "fetched_at", "screen_name", "created_at", "post_text"]
+    carry = ["id", "fetched_at", "screen_name", "created_at"]
     labelled = lx.label_texts(rows, feed_lexicon(spark, tables_dir), carry=carry)
     posts = tw.latest_landing(labelled, "id", "fetched_at")
     sampled = tw.sample_by_key(posts, fractions, "sentiment", "id", seed)
-    return sampled.select(
-        "sentiment", "id", "screen_name", "created_at", "pos", "neg", F.col("post_text").alias("text")
+    texts = rows.select("id", "fetched_at", "text").dropDuplicates(["id", "fetched_at"])
+    return sampled.join(texts, ["id", "fetched_at"]).select(
+        "sentiment", "id", "screen_name", "created_at", "pos", "neg", "text"
     )
 
 
-
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.005, k: int = 2000) -> DataFrame:
     """Words making up at least ``support`` of all normalized words, from one bounded-memory pass.
 
