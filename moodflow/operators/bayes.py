@@ -133,3 +133,9 @@ def probability_label(p_pos: str = "p_pos"):
 def label_by_probability(scored: DataFrame) -> DataFrame:
     """Add sentiment from p_pos: Positive at 0.505 or more, Negative at 0.495 or less, else Neutral."""
     return scored.withColumn("sentiment", probability_label())
+
+
+def bayes_label_counts(df: DataFrame, model: DataFrame, log_prior: float, text: str = "text") -> DataFrame:
+    """Naive Bayes label counts over the text column of any table (one count per row)."""
+    labelled = label_by_probability(text_log_odds(df.select(text), model, log_prior, [], text))
+    return labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))

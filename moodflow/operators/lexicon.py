@@ -166,3 +166,8 @@ def prepared_lexicon(lines: DataFrame, negators: Sequence[str] = NEGATORS) -> Da
     for Parquet) bounds its size for the broadcast decision.
     """
     return with_row_bound(flip_negators(load_lexicon(lines), negators), lines.count())
+
+
+def sentiment_counts(df: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """Lexicon label counts over the text column of any table (one count per row, repeats kept)."""
+    return count_sentiments(label_texts(df.select(text), lexicon, text=text))

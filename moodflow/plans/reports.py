@@ -386,6 +386,33 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
         F.col("item").alias("word"), F.col("est").alias("est_n")
     )
 
+
+def negated_positive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positively scored words that directly follow a negator ('not', 'no', 'never') in distinct posts.
+
+    The lexicon scores every word on its own, so 'not good' still adds the score
+    of 'good'.  Per such word: how often it follows a negator, in how many posts,
+    and the positive score those occurrences added anyway (score_added), which
+    shows where a negation rule would change labels most.
+    """
+    clean = tx.clean_text(tx.with_null_as_none(F.col("text")))
+    words = F.transform(tx.tokens(clean), lambda t: tx.normalize_word(t))
+    posts = latest_features(spark, tables_dir, {"words": words})
+    pairs = posts.select("id", F.explode(F.arrays_zip(
+        F.col("words").alias("first"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("second")
+    )).alias("pair"))
+    negated = pairs.where(F.col("pair.first").isin(*lx.NEGATORS) & F.col("pair.second").isNotNull()).select(
+        "id", F.col("pair.second").alias("word")
+    )
+    per_post = negated.groupBy("id", "word").agg(F.count(F.lit(1)).alias("_occ"))
+    lexicon = feed_lexicon(spark, tables_dir).where(F.col("score") > 0)
+    scored = lookup_join(per_post, lexicon, "word", "inner")
+    out = scored.groupBy("word", "score").agg(F.sum("_occ").alias("n_negated"), F.count(F.lit(1)).alias("n_posts"))
+    return out.select(
+        "word", F.col("score").cast("int").alias("score"), "n_negated", "n_posts",
+        (F.col("score").cast("long") * F.col("n_negated")).alias("score_added"),
+    )
+
 # DuckDB restatements of the reports; the test suite compares each report with its SQL.
 
 DAILY_SENTIMENT_SQL = f"""WITH {sq.post_labels_cte()},
@@ -559,3 +586,20 @@ counts AS (SELECT tag, count(*) AS n FROM items GROUP BY tag),
 top AS (SELECT tag FROM counts ORDER BY n DESC, tag LIMIT 50),
 tagged AS (SELECT DISTINCT i.id, i.tag FROM items i JOIN top t ON t.tag = i.tag)
 SELECT g.tag, p.sentiment, count(*) AS n FROM tagged g JOIN post_labels p ON p.id = g.id GROUP BY ALL"""
+
+
+NEGATED_POSITIVE_WORDS_SQL = f"""WITH {sq.LEXICON_CTE}, {sq.latest_feed_cte()},
+post_words AS (
+    SELECT id, list_transform(regexp_extract_all({sq.clean_sql("coalesce(text, 'None')")}, '[^{sq.WS}]+'),
+                              lambda t: lower(regexp_extract(t, '^#?[a-zA-Z_]*'))) AS words
+    FROM latest_feed
+),
+pairs AS (
+    SELECT id, unnest(list_zip(words, words[2:])) AS pair FROM post_words
+),
+negated AS (
+    SELECT id, pair[2] AS word FROM pairs WHERE pair[1] IN ('not', 'no', 'never') AND pair[2] IS NOT NULL
+)
+SELECT f.word, CAST(f.score AS INTEGER) AS score, count(*) AS n_negated, count(DISTINCT n.id) AS n_posts,
+       CAST(f.score * count(*) AS BIGINT) AS score_added
+FROM negated n JOIN flipped f ON f.word = n.word WHERE f.score > 0 GROUP BY f.word, f.score"""
