@@ -62,8 +62,12 @@ def clean_text(text: str | Column) -> Column:
 
 
 def tokens(clean: str | Column) -> Column:
-    """Maximal runs of non-white-space characters, in text order; never empty strings."""
-    return F.regexp_extract_all(_col(clean), F.lit(f"[^{WHITESPACE}]+"), 0)
+    """Maximal runs of non-white-space characters, in text order; never empty strings.
+
+    Splitting on runs of white space leaves empty strings only at the ends, which
+    are removed; this is faster than extracting every run with a regex.
+    """
+    return F.array_remove(F.split(_col(clean), f"[{WHITESPACE}]+", -1), "")
 
 
 def strip_whitespace(text: str | Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
@@ -251,8 +251,8 @@ def training_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_class = labelled.groupBy("polarity").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("post_id").alias("n_posts")
     )
-    total = labelled.count()
-    return per_class.withColumn("share", F.col("n_rows") / F.lit(float(total)))
+    # One row per polarity value, so the window over all rows is a handful of rows.
+    return per_class.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
 
 
 def prepare_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
