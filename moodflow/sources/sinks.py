@@ -79,9 +79,16 @@ def write_labelled_corpus(df: DataFrame, path: str) -> None:
 
 
 def read_labelled_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read a labelled corpus back with texts unchanged.
+
+    NULL was written as an unquoted empty field and '' as a quoted one; a NUL
+    character as the reader's null marker keeps the two apart (only an unquoted
+    empty field becomes NULL).
+    """
     return (
         spark.read.schema("text string, polarity string")
         .options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .option("header", "false")
         .csv(path)

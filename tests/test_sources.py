@@ -106,3 +106,12 @@ def test_sentiment_counts_file_round_trip(spark, tmp_path):
     files_written = list((tmp_path / "counts").glob("part-*"))
     assert len(files_written) == 1
     assert sorted(files_written[0].read_text().splitlines()) == ["Neutral\t0", "Positive\t3"]
+
+
+def test_labelled_corpus_keeps_empty_and_null_apart(spark, tmp_path):
+    rows = [("", "neutral"), (None, "negative"), ("a,b", "positive"), ('x\r\ny "q"', "neutral")]
+    df = spark.createDataFrame(rows, "text string, polarity string")
+    path = str(tmp_path / "labelled")
+    sinks.write_labelled_corpus(df, path)
+    back = sinks.read_labelled_corpus(spark, path)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
