@@ -1,6 +1,6 @@
 """DuckDB SQL pieces that restate the lexicon rules independently of the Spark code.
 
-The test suite composes these into reference queries over the same tables and
+The test suite composes these into restatements of the jobs over the same tables and
 compares them with the Spark jobs.  DuckDB's regexes are RE2: no look-around, so
 whole-word tests use explicit boundary groups instead.
 """

@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, medium_tables, job, sql):
+def test_job_matches_its_sql(spark, medium_tables, job, sql):
     assert_same_rows(job(spark, medium_tables), sql, medium_tables)
 
 
@@ -52,5 +52,5 @@ REPORT_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
-def test_report_matches_reference_sql(spark, medium_tables, job, sql):
+def test_report_matches_its_sql(spark, medium_tables, job, sql):
     assert_same_rows(job(spark, medium_tables), sql, medium_tables)

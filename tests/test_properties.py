@@ -22,7 +22,7 @@ FRAGMENTS = ["RT @bob: ", "https://t.co/x1", "&amp;", "ðŸ™", "#COVID19", "#G
 LEXICON = {"good": 3, "bad": -3, "sad": -2, "no": -1, "never": 2, "not": -1, "#good": 1, "go": 1}
 
 
-def reference_clean(text: str) -> str:
+def python_clean(text: str) -> str:
     text = re.sub(r"@[A-Za-z0-9_]+", "", text)
     text = re.sub(r"#[A-Z0-9]+", "", text)
     text = text.replace("RT : ", "")
@@ -31,10 +31,10 @@ def reference_clean(text: str) -> str:
     return text.lower()
 
 
-def reference_scores(text: str) -> tuple[int, int, int]:
+def python_scores(text: str) -> tuple[int, int, int]:
     flipped = {w: (-s if w in ("not", "no", "never") else s) for w, s in LEXICON.items()}
     pos = neg = n = 0
-    for token in reference_clean(text).split():
+    for token in python_clean(text).split():
         word = re.match(r"^#?[a-zA-Z_]*", token).group(0).lower()
         score = flipped.get(word, 0)
         n += 1
@@ -59,8 +59,8 @@ def test_cleaning_and_scores_follow_the_rules(spark, batch):
     lexicon = lx.flip_negators(spark.createDataFrame(list(LEXICON.items()), "word string, score int"))
     scored = {r.i: (r.pos, r.neg, r.n_tokens) for r in lx.label_texts(df, lexicon, carry=["i"]).collect()}
     for i, t in enumerate(batch):
-        assert cleaned[i] == reference_clean(t), repr(t)
-        assert scored[i] == reference_scores(t), repr(t)
+        assert cleaned[i] == python_clean(t), repr(t)
+        assert scored[i] == python_scores(t), repr(t)
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
