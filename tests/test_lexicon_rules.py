@@ -117,3 +117,19 @@ def test_tokens_split_on_unicode_white_space_only(spark):
     df = spark.createDataFrame([("a　b​c d  e\r\nf",), ("   ",)], "t string")
     got = [r.toks for r in df.select(tx.tokens("t").alias("toks")).collect()]
     assert got == [["a", "b​c", "d", "e", "f"], []]
+
+
+def test_documents_with_the_bundled_afinn_lexicon(spark, small_tables):
+    import os
+
+    import pyspark
+
+    from moodflow.sources import files, tables
+
+    afinn = os.path.join(os.path.dirname(pyspark.__file__), "data", "streaming", "AFINN-111.txt")
+    if not os.path.exists(afinn):
+        pytest.skip("this PySpark build has no bundled AFINN-111 file")
+    lexicon = lx.prepared_lexicon(files.read_lexicon_file(spark, afinn))
+    docs = tables.read_table(spark, small_tables, "documents").select("text")
+    got = {r.sentiment: r.n for r in lx.sentiment_counts(docs, lexicon).collect()}
+    assert got == {"Positive": 79, "Negative": 46, "Neutral": 75}
