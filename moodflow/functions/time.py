@@ -40,11 +40,6 @@ def utc_midnight(day: dt.date | str) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def day_start(day: str | Column) -> Column:
-    """A DateType column as the timestamp of its UTC midnight."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(_MICROS_PER_DAY))
-
-
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Whole seconds elapsed from one timestamp to another (floor of the difference)."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions import text as tx
 from moodflow.operators import lexicon as lx
 from moodflow.operators import text as txo
 from moodflow.operators import tweets as tw
@@ -102,11 +101,6 @@ def label_by_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lx.label_texts(feed, feed_lexicon(spark, tables_dir), carry=["id", "fetched_at"])
 
 
-def text_is_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows whose text is NULL, empty or only white space."""
-    return tables.feed(spark, tables_dir).where(tx.is_blank("text"))
-
-
 
 # DuckDB restatements of the jobs above; the test suite compares each job with its SQL.
 

@@ -148,10 +148,6 @@ def trim_ws_sql(s: str) -> str:
     return f"regexp_replace({s}, '^[{WS}]+|[{WS}]+$', '', 'g')"
 
 
-def utc_midnight_sql(day: str) -> str:
-    return f"CAST({day} AS TIMESTAMP)"
-
-
 def bayes_model_cte(training_rows: str, smoothing: float = 1.0) -> str:
     """CTEs ending in ``nb_model`` (word, n_pos, n_neg, log_ratio, log_prior) trained on
     ``training_rows`` (columns text, polarity); neutral rows are dropped."""

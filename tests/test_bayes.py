@@ -95,3 +95,9 @@ def test_matches_spark_ml_naive_bayes(spark, medium_tables, tmp_path):
     assert ours.keys() == ml_pos.keys()
     for post_id, p in ours.items():
         assert p == pytest.approx(ml_pos[post_id], abs=1e-9)
+
+
+def test_label_counts_of_any_table(spark, model):
+    df = spark.createDataFrame([("good",), ("bad sad",), ("unseen",), (None,)], "body string")
+    got = {r.sentiment: r.n for r in nb.bayes_label_counts(df, model.table, model.log_prior, text="body").collect()}
+    assert got == {"Positive": 1, "Negative": 1, "Neutral": 2}

@@ -115,3 +115,13 @@ def test_labelled_corpus_keeps_empty_and_null_apart(spark, tmp_path):
     sinks.write_labelled_corpus(df, path)
     back = sinks.read_labelled_corpus(spark, path)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_training_file_is_read_as_latin1(spark, tmp_path):
+    path = tmp_path / "training"
+    path.mkdir()
+    # Made-up labelled rows; the text uses Latin-1 letters.
+    (path / "part.csv").write_bytes('4,11,Sat May 15 00:43:45 UTC 2021,none,ann,"café, très bien"\n'
+                                    ' 4,12,Sat May 15 00:43:46 UTC 2021,none,bob,naïve\n'.encode("latin-1"))
+    rows = files.scan_training_file(spark, str(path)).orderBy("post_id").collect()
+    assert [(r.code, r.post_id, r.text) for r in rows] == [("4", 11, "café, très bien"), (" 4", 12, "naïve")]
