@@ -1,8 +1,9 @@
 """Data-quality jobs: split inputs into clean rows and a quarantine with reasons.
 
-Each job makes one pass over its input and writes one table partitioned by
-reason: the ``reason=ok`` partition is the clean table and every other
-partition is the quarantine.  The returned DataFrame is read from what was written.
+Each job makes one pass over its input and writes one folder partitioned by
+status: ``<out>/status=clean`` is the clean table and ``<out>/status=quarantine``
+the quarantine, whose rows carry their reason.  Each folder reads as a table on
+its own.  The returned DataFrame is read from what was written.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from moodflow.sources.storage import work_dir
 
 def _write_by_reason(spark: SparkSession, checked: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     path = out_dir or work_dir(spark, job)
-    labelled = checked.withColumn("reason", F.coalesce(F.col("reason"), F.lit("ok")))
-    sinks.write_table(labelled, path, partition_by=["reason"])
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    sinks.write_table(checked.withColumn("status", status), path, partition_by=["status"])
     return spark.read.parquet(path)
 
 
@@ -28,7 +29,7 @@ def validate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     feed = tables.feed(spark, tables_dir)
     checked = feed.withColumn("reason", q.feed_reason(feed))
     stored = _write_by_reason(spark, checked, "feed_quality", out_dir)
-    return stored.select("id", "fetched_at", F.when(F.col("reason") != "ok", F.col("reason")).alias("reason"))
+    return stored.select("id", "fetched_at", "reason")
 
 
 def validate_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
