@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
 from moodflow.functions.time import utc_midnight
-from moodflow.sources import schemas
 
 # The search the collection job runs by default: words or hashtags, any of them.
 DEFAULT_TERMS = ("covid", "corona", "#CovidVaccine")
@@ -97,9 +96,17 @@ def polarity(code: str | Column = "code") -> Column:
     return F.when(c == "0", "negative").when(c == "4", "positive").otherwise("neutral")
 
 
-def decode_polarity(df: DataFrame, code: str = "code", keep: Iterable[str] = ("post_id", "text")) -> DataFrame:
-    """Keep the given columns and add polarity decoded from the code."""
-    return df.select(*keep, polarity(code).alias("polarity"))
+def decode_polarity(
+    df: DataFrame, code: str | int = "code", keep: Iterable[str | int] = ("post_id", "text")
+) -> DataFrame:
+    """Keep the given columns and add polarity decoded from the code.
+
+    Columns may be named or given by position, as for a raw CSV read with _c0, _c1, ...
+    """
+    def name(c: str | int) -> str:
+        return df.columns[c] if isinstance(c, int) else c
+
+    return df.select(*[name(k) for k in keep], polarity(name(code)).alias("polarity"))
 
 
 def latest_landing(df: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
@@ -145,5 +152,3 @@ def sample_by_key(df: DataFrame, fractions: dict[str, float], key: str, id_col:
         threshold = F.when(F.col(key) == F.lit(value), F.lit(float(frac))).otherwise(threshold)
     return df.where(bucket < threshold)
 
-
-ARCHIVE_COLUMNS = schemas.ARCHIVE_COLUMNS

@@ -84,6 +84,13 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def load_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A 'word<TAB>score' file parsed into one score per word (the latest line wins)."""
+    from moodflow.operators.lexicon import load_lexicon
+
+    return load_lexicon(read_lexicon_file(spark, path))
+
+
 def ingest_tweet_feed(
     spark: SparkSession,
     path: str,

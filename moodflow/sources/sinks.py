@@ -9,13 +9,19 @@ from moodflow.sources import schemas
 from moodflow.sources.files import CSV_OPTIONS
 
 
-def append_tweet_archive(df: DataFrame, path: str) -> None:
+def append_tweet_archive(df: DataFrame, path: str, checkpoint: str | None = None):
     """Append the seven archive columns as headerless CSV; never deduplicates.
 
     Fields holding commas, quotes or line breaks are quoted with quotes doubled,
     NULL is an empty unquoted field and times are written with their UTC offset.
-    Appending the same rows twice stores them twice.
+    Appending the same rows twice stores them twice.  A streaming DataFrame is
+    appended by a stream that keeps its progress in ``checkpoint`` (see
+    ``append_tweet_archive_stream``), and the running query is returned.
     """
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streamed append needs a checkpoint folder")
+        return append_tweet_archive_stream(df, path, checkpoint)
     (
         df.select(*schemas.ARCHIVE_COLUMNS)
         .write.mode("append")

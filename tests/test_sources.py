@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from moodflow.operators import lexicon as lx
+from moodflow.operators import tweets as tw
 from moodflow.plans import corpus
 from moodflow.sources import files, schemas, sinks
 
@@ -125,3 +126,10 @@ def test_training_file_is_read_as_latin1(spark, tmp_path):
                                     ' 4,12,Sat May 15 00:43:46 UTC 2021,none,bob,naïve\n'.encode("latin-1"))
     rows = files.scan_training_file(spark, str(path)).orderBy("post_id").collect()
     assert [(r.code, r.post_id, r.text) for r in rows] == [("4", 11, "café, très bien"), (" 4", 12, "naïve")]
+
+
+def test_decode_polarity_by_name_or_position(spark):
+    # Made-up raw rows as a headerless CSV read would give them.
+    raw = spark.createDataFrame([("0", "a"), ("4", "b"), (" 4", "c"), (None, "d"), ("4.0", "e")], "_c0 string, _c5 string")
+    by_position = [r.polarity for r in tw.decode_polarity(raw, 0, keep=[1]).collect()]
+    assert by_position == ["negative", "positive", "neutral", "neutral", "neutral"]
