@@ -115,6 +115,14 @@ _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
+# Java's case-insensitive Unicode matching equates U+0130 (İ) and U+0131 (ı) with
+# 'i'/'I', which Unicode simple case folding does not.  Both are swapped for
+# private-use stand-ins, in the text and in the terms, before matching.
+_TURKISH_I = "\u0130\u0131"
+_TURKISH_I_STANDINS = "\ue000\ue001"
+_TURKISH_I_TABLE = str.maketrans(_TURKISH_I, _TURKISH_I_STANDINS)
+
+
 def quote_literal(term: str) -> str:
     """Escape a term so that a Java regex matches it literally."""
     return "".join(ch if ch.isalnum() or ord(ch) > 127 else "\\" + ch for ch in term)
@@ -133,7 +141,7 @@ def keyword_pattern(terms: Iterable[str]) -> str | None:
         t = term.strip() if term is not None else ""
         if t and t not in seen:
             seen.add(t)
-            cleaned.append(quote_literal(t))
+            cleaned.append(quote_literal(t.translate(_TURKISH_I_TABLE)))
     if not cleaned:
         return None
     alternation = "|".join(cleaned)
@@ -145,8 +153,13 @@ def contains_keyword(text: str | Column, terms: Iterable[str]) -> Column:
     pattern = keyword_pattern(terms)
     if pattern is None:
         return F.lit(False)
-    c = _col(text)
-    return F.coalesce(c.rlike(pattern), F.lit(False))
+    return keyword_match(text, pattern)
+
+
+def keyword_match(text: str | Column, pattern: str) -> Column:
+    """Whether text matches a pattern from ``keyword_pattern``; NULL text is False."""
+    folded = F.translate(_col(text), _TURKISH_I, _TURKISH_I_STANDINS)
+    return F.coalesce(folded.rlike(pattern), F.lit(False))
 
 
 def is_retweet(text: str | Column) -> Column:

@@ -100,3 +100,11 @@ def test_keyword_match_examples(spark):
     df = spark.createDataFrame([(t,) for t in rows], "text string")
     got = [r.m for r in df.select(tx.contains_keyword("text", ["covid", "corona", "#CovidVaccine"]).alias("m")).collect()]
     assert got == [True, False, False, False, True, True, False, False]
+
+
+def test_keyword_match_uses_simple_case_folding(spark):
+    # Kelvin sign and long s fold to k and s; dotted and dotless i fold to nothing else.
+    rows = ["\u212aovid", "\u017fad", "cov\u0130d", "cov\u0131d", "COVID", "İyi"]
+    df = spark.createDataFrame([(t,) for t in rows], "text string")
+    got = [r.m for r in df.select(tx.contains_keyword("text", ["kovid", "sad", "covid", "İyi"]).alias("m")).collect()]
+    assert got == [True, True, False, False, True, True]
