@@ -56,3 +56,35 @@ SENTIMENT_COUNTS = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
+
+# The stored tables the jobs start from, as declared schemas: reading with a
+# schema checks the files against it and skips the job that would otherwise
+# open a file footer to learn the types.
+LEXICON_LINES = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("entry", T.StringType()),
+    ]
+)
+
+TRAINING_POSTS = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("posted_at", T.StringType()),
+        T.StructField("query", T.StringType()),
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
+SAVED_SEARCHES = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("terms", T.ArrayType(T.StringType())),
+        T.StructField("since", T.DateType()),
+        T.StructField("until", T.DateType()),
+        T.StructField("lang", T.StringType()),
+    ]
+)

@@ -10,12 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodflow.sources import schemas
+
 FEED = "tweet_feed"
 ARCHIVE = "tweet_archive"
 LEXICON_LINES = "lexicon_lines"
 TRAINING = "training_posts"
 SEARCHES = "saved_searches"
 
+# Declared schemas of the stored tables; any other table is read with the schema in its files.
+DECLARED = {
+    FEED: schemas.FEED,
+    ARCHIVE: schemas.ARCHIVE_TEXT,
+    LEXICON_LINES: schemas.LEXICON_LINES,
+    TRAINING: schemas.TRAINING_POSTS,
+    SEARCHES: schemas.SAVED_SEARCHES,
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -36,7 +47,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """One stored table of the folder, spread over the cores if it has too few splits."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(DECLARED[name]) if name in DECLARED else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return spread(df) if spread_small else df
 
 
