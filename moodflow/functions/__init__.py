@@ -13,6 +13,7 @@ from moodflow.functions.text import (
     keyword_pattern,
     mentions,
     normalize_word,
+    clean_token_word,
     strip_whitespace,
     tokens,
     with_null_as_none,
@@ -32,6 +33,7 @@ __all__ = [
     "keyword_pattern",
     "mentions",
     "normalize_word",
+    "clean_token_word",
     "parse_archive_time",
     "strip_whitespace",
     "tokens",

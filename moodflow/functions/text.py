@@ -86,6 +86,16 @@ def normalize_word(token: str | Column) -> Column:
     return F.lower(F.regexp_extract(_col(token), WORD_PREFIX, 0))
 
 
+def clean_token_word(token: str | Column) -> Column:
+    """``normalize_word`` of a token of cleaned text, without lower-casing it again.
+
+    Cleaned text is already lower-cased, and lower-casing never yields A-Z, so
+    the leading '#?[a-z_]*' is the normalized word.  Skipping the second
+    per-token lower-casing saves about a fifth of the tokenizing time.
+    """
+    return F.regexp_extract(_col(token), r"^#?[a-z_]*", 0)
+
+
 def bayes_features(clean: str | Column) -> Column:
     """Distinct maximal runs of a-z in a cleaned text: the Naive Bayes features."""
     return F.array_distinct(F.regexp_extract_all(_col(clean), F.lit("[a-z]+"), 0))

@@ -137,7 +137,7 @@ def word_scores(
     """
     cleaned = df.select(*keys, tx.clean_text(tx.with_null_as_none(text)).alias("clean"))
     toks = cleaned.select(*keys, F.posexplode_outer(tx.tokens("clean")).alias("position", "token"))
-    words = toks.withColumn("word", tx.normalize_word("token"))
+    words = toks.withColumn("word", tx.clean_token_word("token"))
     return lookup_scores(words, lexicon, max_rows)
 
 

@@ -27,6 +27,13 @@ def tokenize(df: DataFrame, keys: Sequence[str], clean: str = "clean") -> DataFr
     )
 
 
-def normalize_tokens(tokens: DataFrame, token: str = "token", out: str = "word") -> DataFrame:
-    """Add each token's normalized word: its leading '#?[a-zA-Z_]*', lower-cased."""
-    return tokens.withColumn(out, tx.normalize_word(token))
+def normalize_tokens(
+    tokens: DataFrame, token: str = "token", out: str = "word", cleaned: bool = True
+) -> DataFrame:
+    """Add each token's normalized word: its leading '#?[a-zA-Z_]*', lower-cased.
+
+    Tokens of cleaned text are lower-case already (``cleaned``); pass
+    ``cleaned=False`` for tokens of any other text.
+    """
+    word = tx.clean_token_word(token) if cleaned else tx.normalize_word(token)
+    return tokens.withColumn(out, word)

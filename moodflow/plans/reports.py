@@ -95,7 +95,7 @@ def engagement_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _normalized_words(text_col):
     """Non-empty normalized words of a text, in order, as an array."""
     clean = tx.clean_text(tx.with_null_as_none(text_col))
-    words = F.transform(tx.tokens(clean), lambda t: tx.normalize_word(t))
+    words = F.transform(tx.tokens(clean), tx.clean_token_word)
     return F.filter(words, lambda w: w != "")
 
 
@@ -396,7 +396,7 @@ def negated_positive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     shows where a negation rule would change labels most.
     """
     clean = tx.clean_text(tx.with_null_as_none(F.col("text")))
-    words = F.transform(tx.tokens(clean), lambda t: tx.normalize_word(t))
+    words = F.transform(tx.tokens(clean), tx.clean_token_word)
     posts = latest_features(spark, tables_dir, {"words": words})
     pairs = posts.select("id", F.explode(F.arrays_zip(
         F.col("words").alias("first"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("second")

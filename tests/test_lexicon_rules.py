@@ -113,6 +113,14 @@ def test_normalize_word_examples(spark):
     assert got == ["bad", "won", "#happy", "caf", "", "", None]
 
 
+def test_clean_token_word_equals_normalize_word_on_cleaned_tokens(spark):
+    texts = ["BAD!! Won't #HappyDay #happy CAFÉ \"Good\" 2022 İstanbul ÉCOLE _Under_score \u212aelvin", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    toks = df.select(F.explode(tx.tokens(tx.clean_text(tx.with_null_as_none("text")))).alias("token"))
+    rows = toks.select(tx.normalize_word("token").alias("a"), tx.clean_token_word("token").alias("b")).collect()
+    assert rows and all(r.a == r.b for r in rows)
+
+
 def test_tokens_split_on_unicode_white_space_only(spark):
     df = spark.createDataFrame([("a　b​c d  e\r\nf",), ("   ",)], "t string")
     got = [r.toks for r in df.select(tx.tokens("t").alias("toks")).collect()]
