@@ -42,8 +42,7 @@ def upsert_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     source = tw.flatten_tweets(tw.dedupe_feed(tables.feed(spark, tables_dir)))
     merged = merge_into_archive(target, source)
     path = out_dir or work_dir(spark, "archive_merged")
-    sinks.write_table(merged, path)
-    return spark.read.parquet(path)
+    return sinks.store_table(merged, path)
 
 
 def archive_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,11 +54,10 @@ def train(labelled: DataFrame, smoothing: float = 1.0, out_dir: str | None = Non
     spark = spark or labelled.sparkSession
     base = out_dir or work_dir(spark, "naive_bayes")
     counts_path, model_path = f"{base}/word_counts", f"{base}/model"
-    sinks.write_table(nb.word_class_counts(nb.training_features(labelled)), counts_path)
-    counts = spark.read.parquet(counts_path)
+    counts = sinks.store_table(nb.word_class_counts(nb.training_features(labelled)), counts_path)
     totals = nb.totals_of(counts)
-    sinks.write_table(nb.model_table(counts, totals, smoothing), model_path)
-    return TrainedModel(spark.read.parquet(model_path), totals.log_prior(smoothing), model_path)
+    model = sinks.store_table(nb.model_table(counts, totals, smoothing), model_path)
+    return TrainedModel(model, totals.log_prior(smoothing), model_path)
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str, smoothing: float = 1.0,
@@ -126,8 +125,7 @@ def bayes_cross_validation(
         tx.bayes_features(tx.clean_text(tx.with_null_as_none("text"))).alias("features"),
     )
     base = work_dir(spark, "bayes_cv")
-    sinks.write_table(rows, f"{base}/rows")
-    rows = spark.read.parquet(f"{base}/rows")
+    rows = sinks.store_table(rows, f"{base}/rows")
 
     marker = F.lit("")
     fold_counts = rows.select(
@@ -141,8 +139,7 @@ def bayes_cross_validation(
         (F.col("all_pos") - F.col("f_pos")).alias("rest_pos"),
         (F.col("all_neg") - F.col("f_neg")).alias("rest_neg"),
     )
-    sinks.write_table(per_fold, f"{base}/per_fold")
-    per_fold = spark.read.parquet(f"{base}/per_fold")
+    per_fold = sinks.store_table(per_fold, f"{base}/per_fold")
 
     # Totals of the training side of each fold, computed from the same table.
     is_word = F.col("word") != marker

@@ -57,8 +57,7 @@ def tweet_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write the per-post sentiment table (overwriting) and return it read back."""
     labels = post_labels(spark, tables_dir).select(*LABEL_COLUMNS)
     path = out_dir or work_dir(spark, "tweet_labels")
-    sinks.write_table(labels, path)
-    return spark.read.parquet(path)
+    return sinks.store_table(labels, path)
 
 
 def latest_features(spark: SparkSession, tables_dir: str, features: dict[str, Column]) -> DataFrame:

@@ -20,8 +20,7 @@ from moodflow.sources.storage import work_dir
 def _write_by_reason(spark: SparkSession, checked: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     path = out_dir or work_dir(spark, job)
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    sinks.write_table(checked.withColumn("status", status), path, partition_by=["status"])
-    return spark.read.parquet(path)
+    return sinks.store_table(checked.withColumn("status", status), path, partition_by=["status"])
 
 
 def validate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -378,8 +378,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
     feed = tables.feed(spark, tables_dir).select("text")
     words = feed.select(F.explode(_normalized_words(F.col("text"))).alias("word"))
     path = work_dir(spark, "heavy_hitters")
-    sinks.write_table(misra_gries(words, "word", k), path)
-    summary = spark.read.parquet(path)
+    summary = sinks.store_table(misra_gries(words, "word", k), path)
     total = summary.agg(F.sum("seen")).first()[0] or 0
     floor = support * total - total / (k + 1)
     return summary.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(floor))).select(

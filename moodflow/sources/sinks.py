@@ -121,3 +121,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite a Parquet table and return it read back.
+
+    The result depends only on the written files, so later steps do not recompute
+    its lineage.  Reading with the written schema skips the job that would open a
+    file footer to learn it.
+    """
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
