@@ -108,3 +108,21 @@ def test_keyword_match_uses_simple_case_folding(spark):
     df = spark.createDataFrame([(t,) for t in rows], "text string")
     got = [r.m for r in df.select(tx.contains_keyword("text", ["kovid", "sad", "covid", "İyi"]).alias("m")).collect()]
     assert got == [True, True, False, False, True, True]
+
+
+def test_each_saved_search_regex_is_evaluated_once(spark, small_tables):
+    from moodflow.plans import feed
+
+    counts = feed.search_matches(spark, small_tables)
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    searches = spark.read.parquet(f"{small_tables}/saved_searches.parquet").count()
+    assert 0 < plan.count("RLIKE(") <= searches
+
+
+def test_stored_table_reads_back_with_its_written_schema(spark, tmp_path):
+    from moodflow.sources import sinks
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, 3.5)], "id long, s string, x double")
+    back = sinks.store_table(df, str(tmp_path / "t"))
+    assert back.schema == df.schema
+    assert sorted(back.collect()) == sorted(df.collect())
