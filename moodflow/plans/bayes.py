@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
+from moodflow.functions.time import utc_day
 from moodflow.operators import bayes as nb
 from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
@@ -235,6 +236,25 @@ def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("lexicon", "bayes").agg(F.count(F.lit(1)).alias("n"))
 
 
+def bayes_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts per UTC creation day and Naive Bayes label, with each label's share of the day.
+
+    The second classifier's view of the daily mood, to set beside the lexicon's
+    daily report.  The model is trained once on all labelled posts; every landing
+    is scored, each post keeps its latest landing's label and creation time (only
+    those small values cross the dedupe shuffle), and posts are counted by day.
+    """
+    model = train(labelled_posts(spark, tables_dir), 1.0, None, spark)
+    feed = tables.feed(spark, tables_dir).select("id", "fetched_at", "created_at", "text")
+    scored = nb.label_by_probability(
+        nb.text_log_odds(feed, model.table, model.log_prior, ["id", "fetched_at", "created_at"])
+    )
+    posts = tw.latest_landing(scored.select("id", "fetched_at", "created_at", "sentiment"), "id", "fetched_at")
+    daily = posts.groupBy(utc_day("created_at").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    # One row per (day, label): the window over a day is at most three rows.
+    return daily.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
+
+
 def lexicon_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Human polarity against the lexicon label over every training post."""
     labelled = labelled_posts(spark, tables_dir).withColumnRenamed("polarity", "actual")
@@ -330,3 +350,17 @@ latest AS (
 {sq.bayes_scores_cte("latest", "id")}
 SELECT p.sentiment AS lexicon, {sq.NB_LABEL.replace("p_pos", "b.p_pos")} AS bayes, count(*) AS n
 FROM post_labels p JOIN nb_scores b ON b.id = p.id GROUP BY ALL"""
+
+BAYES_DAILY_SENTIMENT_SQL = f"""WITH {_DECODED}, {sq.bayes_model_cte("decoded")},
+latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT row_number() OVER () AS rid, id, created_at, text,
+               row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM tweet_feed
+    ) WHERE rn = 1
+),
+{sq.bayes_scores_cte("latest", "id, created_at")},
+daily AS (
+    SELECT {sq.utc_day_sql("created_at")} AS day, {sq.NB_LABEL} AS sentiment, count(*) AS n
+    FROM nb_scores GROUP BY ALL
+)
+SELECT day, sentiment, n, n / sum(n) OVER (PARTITION BY day) AS share FROM daily"""

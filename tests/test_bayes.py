@@ -101,3 +101,17 @@ def test_label_counts_of_any_table(spark, model):
     df = spark.createDataFrame([("good",), ("bad sad",), ("unseen",), (None,)], "body string")
     got = {r.sentiment: r.n for r in nb.bayes_label_counts(df, model.table, model.log_prior, text="body").collect()}
     assert got == {"Positive": 1, "Negative": 1, "Neutral": 2}
+
+
+def test_daily_labels_match_their_sql(spark, medium_tables):
+    from compare import assert_same_rows
+
+    assert_same_rows(plans.bayes_daily_sentiment(spark, medium_tables), plans.BAYES_DAILY_SENTIMENT_SQL, medium_tables)
+
+
+def test_daily_labels_count_each_post_once(spark, medium_tables):
+    daily = plans.bayes_daily_sentiment(spark, medium_tables)
+    posts = spark.read.parquet(f"{medium_tables}/tweet_feed.parquet")
+    assert daily.agg(F.sum("n")).first()[0] == posts.select("id").distinct().count()
+    shares = daily.groupBy("day").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
