@@ -9,6 +9,7 @@ scan; callers select only the columns they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodflow.sources import schemas
 
@@ -38,10 +39,17 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one Parquet row group is read by one task, which
     then does all of the text work alone.  Large inputs have many splits and
     are returned unchanged, so this never adds a shuffle at scale.
+
+    The spread rows keep their scan order within each new partition (they are
+    numbered in the scan and sorted by that number after the shuffle), so a
+    recomputed task sees its rows in the same order however the shuffle blocks
+    arrive, and row numbers assigned downstream do not change on a retry.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        order = "_scan_order"
+        numbered = df.withColumn(order, F.monotonically_increasing_id())
+        return numbered.repartition(cores).sortWithinPartitions(order).drop(order)
     return df
 
 

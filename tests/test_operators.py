@@ -101,3 +101,15 @@ def test_search_filters_combine(spark):
             ("#CovidVaccine", dt.datetime(2022, 4, 5, tzinfo=UTC), "en"), (None, ts, "en")]
     df = spark.createDataFrame(rows, "text string, created_at timestamp, lang string")
     assert [r.text for r in tw.search(df).collect()] == ["covid today", "#CovidVaccine"]
+
+
+def test_spread_keeps_scan_order_within_each_partition(spark, tmp_path):
+    from moodflow.sources.tables import spread
+
+    path = str(tmp_path / "one_split")
+    spark.range(0, 5000).coalesce(1).write.parquet(path)
+    spread_df = spread(spark.read.parquet(path))
+    assert spread_df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    parts = spread_df.rdd.glom().map(lambda rows: [r.id for r in rows]).collect()
+    assert sorted(i for p in parts for i in p) == list(range(5000))
+    assert all(p == sorted(p) for p in parts)
