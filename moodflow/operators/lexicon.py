@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
-from moodflow.operators.joins import MAX_BROADCAST_ROWS, lookup_join, row_bound, with_row_bound
+from moodflow.operators.joins import MAX_BROADCAST_ROWS, SizeBound, lookup_join, size_bound, with_size_bound
 
 # Words whose own lexicon score is negated; neighbouring words are not affected.
 NEGATORS = ("not", "no", "never")
@@ -77,8 +77,8 @@ def lookup_scores(
     lookup = lexicon.where(F.col("word").rlike(MATCHABLE_WORD)).select(
         "word", F.col("score").alias("_lex_score")
     )
-    if row_bound(lexicon) is not None:
-        lookup = with_row_bound(lookup, row_bound(lexicon))
+    if size_bound(lexicon) is not None:
+        lookup = with_size_bound(lookup, size_bound(lexicon))
     joined = lookup_join(words, lookup, "word", "left", max_rows)
     return joined.withColumn("score", F.coalesce(F.col("_lex_score"), F.lit(0))).drop("_lex_score")
 
@@ -162,10 +162,15 @@ def label_texts(
 def prepared_lexicon(lines: DataFrame, negators: Sequence[str] = NEGATORS) -> DataFrame:
     """Parsed lexicon with negators flipped: the lookup side of every lexicon job.
 
-    It has at most one word per line, so the line count (a metadata-only count
-    for Parquet) bounds its size for the broadcast decision.
+    It has at most one word per line and each word is part of its line, so the
+    line count and the bytes of all lines bound its size for the broadcast decision.
     """
-    return with_row_bound(flip_negators(load_lexicon(lines), negators), lines.count())
+    bound = lines.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("entry")), F.lit(0)).alias("bytes")
+    ).first()
+    return with_size_bound(
+        flip_negators(load_lexicon(lines), negators), SizeBound(int(bound["rows"]), int(bound["bytes"]))
+    )
 
 
 def sentiment_counts(df: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:

@@ -113,3 +113,15 @@ def test_spread_keeps_scan_order_within_each_partition(spark, tmp_path):
     parts = spread_df.rdd.glom().map(lambda rows: [r.id for r in rows]).collect()
     assert sorted(i for p in parts for i in p) == list(range(5000))
     assert all(p == sorted(p) for p in parts)
+
+
+def test_broadcast_check_counts_rows_and_string_bytes(spark):
+    from moodflow.operators.joins import SizeBound, fits_broadcast, measure
+
+    words = spark.createDataFrame([("a" * 1000, 1), ("bb", 2), (None, 3)], "word string, score int")
+    bound = measure(words)
+    assert bound == SizeBound(rows=3, string_bytes=1002)
+    assert fits_broadcast(words)
+    assert not fits_broadcast(words, max_rows=2)
+    assert not fits_broadcast(words, max_bytes=1002 + 3 * 64 - 1)
+    assert fits_broadcast(words, max_bytes=1002 + 3 * 64)
