@@ -121,6 +121,14 @@ def test_clean_token_word_equals_normalize_word_on_cleaned_tokens(spark):
     assert rows and all(r.a == r.b for r in rows)
 
 
+def test_white_space_characters_are_the_regex_class(spark):
+    assert len(tx.WHITESPACE_CHARS) == 29 and all(ch.isspace() for ch in tx.WHITESPACE_CHARS)
+    df = spark.createDataFrame([(ch,) for ch in tx.WHITESPACE_CHARS], "c string")
+    assert df.where(F.col("c").rlike(f"^[{tx.WHITESPACE}]$")).count() == 29
+    python_space = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    assert sorted(python_space) == sorted(tx.WHITESPACE_CHARS)
+
+
 def test_tokens_split_on_unicode_white_space_only(spark):
     df = spark.createDataFrame([("a　b​c d  e\r\nf",), ("   ",)], "t string")
     got = [r.toks for r in df.select(tx.tokens("t").alias("toks")).collect()]
