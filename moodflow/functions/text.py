@@ -40,6 +40,15 @@ CLEAN_DELETIONS = (
     ("ðŸ™", False),
 )
 
+# A character that every match of each regex step holds.  Cleaning only deletes,
+# so a text whose raw form lacks it cannot match at that step and skips the regex
+# (a byte search is far cheaper than running the regex).
+REGEX_STEP_GUARDS = {
+    r"@[A-Za-z0-9_]+": "@",
+    r"#[A-Z0-9]+": "#",
+    r"https?://[A-Za-z0-9./]+": "/",
+}
+
 # A normalized word: the token's leading optional '#' then ASCII letters and '_'.
 WORD_PREFIX = r"^#?[a-zA-Z_]*"
 
@@ -61,10 +70,16 @@ def clean_text(text: str | Column) -> Column:
 
     Mentions, upper-case hashtags, 'RT : ', URLs, '&amp;' and emoji debris are
     deleted; each LF becomes one space; nothing is trimmed or collapsed.
+    A regex step runs only on texts holding a character that all its matches need.
     """
-    out = _col(text)
+    raw = _col(text)
+    out = raw
     for pattern, is_regex in CLEAN_DELETIONS:
-        out = F.regexp_replace(out, pattern, "") if is_regex else F.replace(out, F.lit(pattern), F.lit(""))
+        if is_regex:
+            stripped = F.regexp_replace(out, pattern, "")
+            out = F.when(raw.contains(REGEX_STEP_GUARDS[pattern]), stripped).otherwise(out)
+        else:
+            out = F.replace(out, F.lit(pattern), F.lit(""))
     out = F.replace(out, F.lit("\n"), F.lit(" "))
     return F.lower(out)
 
