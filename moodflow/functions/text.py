@@ -97,14 +97,14 @@ def tokens(clean: str | Column) -> Column:
 
 
 def strip_whitespace(text: str | Column) -> Column:
-    """Remove leading and trailing white space (the 29 code points, CR included)."""
-    return F.regexp_replace(_col(text), f"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")
+    """Remove leading and trailing white space (the 29 code points, CR included), without a regex."""
+    return F.btrim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(text: str | Column) -> Column:
-    """True for NULL, empty or white-space-only text."""
+    """True for NULL, empty or white-space-only text (nothing is left once white space is deleted)."""
     c = _col(text)
-    return c.isNull() | c.rlike(f"^[{WHITESPACE}]*$")
+    return c.isNull() | (F.translate(c, WHITESPACE_CHARS, "") == "")
 
 
 def normalize_word(token: str | Column) -> Column:

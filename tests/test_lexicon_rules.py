@@ -149,3 +149,13 @@ def test_documents_with_the_bundled_afinn_lexicon(spark, small_tables):
     docs = tables.read_table(spark, small_tables, "documents").select("text")
     got = {r.sentiment: r.n for r in lx.sentiment_counts(docs, lexicon).collect()}
     assert got == {"Positive": 79, "Negative": 46, "Neutral": 75}
+
+
+def test_strip_and_blank_follow_python_white_space(spark):
+    texts = [tx.WHITESPACE_CHARS + "a b" + tx.WHITESPACE_CHARS, "　x ", "", tx.WHITESPACE_CHARS,
+             "x", "  \u0085y z ", "é　", "​zero-width is not white space​", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select("text", tx.strip_whitespace("text").alias("s"), tx.is_blank("text").alias("b")).collect()
+    for r in rows:
+        assert r.s == (None if r.text is None else r.text.strip())
+        assert r.b == (r.text is None or r.text.strip() == "")
