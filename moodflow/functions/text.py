@@ -138,13 +138,22 @@ def hashtags(text: str | Column) -> Column:
     A tag is '#' plus ASCII letters, digits or '_', not preceded by one of those.
     Lower-casing is ASCII only, so other letters keep their case.
     """
-    found = F.regexp_extract_all(_col(text), F.lit(f"(?<![{_WORD_CHAR}])(#[{_WORD_CHAR}]+)"), 1)
+    found = _extract_all_if(_col(text), "#", f"(?<![{_WORD_CHAR}])(#[{_WORD_CHAR}]+)")
     return F.transform(found, lambda t: F.translate(t, _ASCII_UPPER, _ASCII_LOWER))
 
 
 def mentions(text: str | Column) -> Column:
     """Handles mentioned in raw text, without '@', case kept; e-mail addresses excluded."""
-    return F.regexp_extract_all(_col(text), F.lit(f"(?<![{_WORD_CHAR}])@([{_WORD_CHAR}]+)"), 1)
+    return _extract_all_if(_col(text), "@", f"(?<![{_WORD_CHAR}])@([{_WORD_CHAR}]+)")
+
+
+def _extract_all_if(c: Column, needed: str, pattern: str) -> Column:
+    """Group 1 of every match of ``pattern``; the regex runs only on texts holding ``needed``.
+
+    Every match holds ``needed``, so a text without it has none; NULL stays NULL.
+    """
+    found = F.regexp_extract_all(c, F.lit(pattern), 1)
+    return F.when(c.contains(needed) | c.isNull(), found).otherwise(F.array().cast("array<string>"))
 
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

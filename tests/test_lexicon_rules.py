@@ -159,3 +159,11 @@ def test_strip_and_blank_follow_python_white_space(spark):
     for r in rows:
         assert r.s == (None if r.text is None else r.text.strip())
         assert r.b == (r.text is None or r.text.strip() == "")
+
+
+def test_hashtags_and_mentions_keep_null_and_empty_apart(spark):
+    texts = ["#Covid and #VACCINE_2 x#no", "mail a@b.c, ping @Ann_1", "nothing here", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select(tx.hashtags("text").alias("h"), tx.mentions("text").alias("m")).collect()
+    assert [r.h for r in rows] == [["#covid", "#vaccine_2"], [], [], None]
+    assert [r.m for r in rows] == [[], ["Ann_1"], [], None]
