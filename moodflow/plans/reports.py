@@ -168,7 +168,9 @@ def lexicon_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = tables.feed(spark, tables_dir).select(
         F.monotonically_increasing_id().alias("_row"), "id", "fetched_at", "created_at", "text"
     )
-    scored = lx.word_scores(feed, feed_lexicon(spark, tables_dir), ["_row", "id", "fetched_at", "created_at"])
+    scored = lx.word_scores(
+        feed, feed_lexicon(spark, tables_dir), ["_row", "id", "fetched_at", "created_at"], positions=False
+    )
     per_row = scored.groupBy("_row").agg(
         F.first("id").alias("id"),
         F.first("fetched_at").alias("fetched_at"),
