@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
+from moodflow.operators.grouping import group_carrying
 from moodflow.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 
 POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
@@ -117,9 +118,8 @@ def text_log_odds(
                      tx.bayes_features(tx.clean_text(tx.with_null_as_none(text))).alias("features"))
     words = rows.select("_row", *carry, F.explode_outer("features").alias("word"))
     joined = lookup_join(words, model.select("word", "log_ratio"), "word", "left", max_rows)
-    per_row = joined.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.coalesce(F.sum("log_ratio"), F.lit(0.0)).alias("_evidence"),
+    per_row = group_carrying(
+        joined, ["_row"], carry, F.coalesce(F.sum("log_ratio"), F.lit(0.0)).alias("_evidence")
     )
     p_pos = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(log_prior) + F.col("_evidence"))))
     return per_row.select(*carry, p_pos.alias("p_pos"), (F.lit(1.0) - p_pos).alias("p_neg"))

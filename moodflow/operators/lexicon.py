@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
+from moodflow.operators.grouping import group_carrying
 from moodflow.operators.joins import MAX_BROADCAST_ROWS, SizeBound, lookup_join, size_bound, with_size_bound
 
 # Words whose own lexicon score is negated; neighbouring words are not affected.
@@ -92,8 +93,8 @@ def score_documents(
     are passed through.  A text with no tokens has 0, 0, 0.
     """
     score = F.col("score")
-    return scored.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry],
+    return group_carrying(
+        scored, keys, carry,
         F.sum(F.when(score > 0, score).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(score < 0, score).otherwise(0)).cast("long").alias("neg"),
         F.count("token").alias("n_tokens"),

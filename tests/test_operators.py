@@ -125,3 +125,19 @@ def test_broadcast_check_counts_rows_and_string_bytes(spark):
     assert not fits_broadcast(words, max_rows=2)
     assert not fits_broadcast(words, max_bytes=1002 + 3 * 64 - 1)
     assert fits_broadcast(words, max_bytes=1002 + 3 * 64)
+
+
+def test_group_carrying_keeps_hash_aggregation_and_columns(spark):
+    from moodflow.operators.grouping import group_carrying
+
+    df = spark.createDataFrame(
+        [(1, "ann", 10, 2), (1, "ann", 10, 3), (2, None, 20, 5), (3, "bob", None, 7)],
+        "k long, name string, t long, v long",
+    )
+    out = group_carrying(df, ["k"], ["name", "t"], F.sum("v").alias("s"))
+    assert out.columns == ["k", "name", "t", "s"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [(1, "ann", 10, 5), (2, None, 20, 5), (3, "bob", None, 7)], key=str
+    )
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
