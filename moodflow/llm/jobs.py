@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm import language, near_duplicates, toxicity
+from moodflow.llm import language, licenses, mixing, near_duplicates, ngram_model, packing, toxicity, vector_graph, warc
 from moodflow.sources.tables import table_path
 
 # A fifth of the documents is kept out of training; which one differs by job.
@@ -60,3 +60,80 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     docs = read(spark, tables_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, threshold=Fraction(9, 10), words=3)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of those outside fold 1."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = ngram_model.score_texts(docs, docs.where(fold() != 1))
+    return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License statements in every document: where plain phrases stand, and the labels of all rules."""
+    found = licenses.find_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda h: h.phrase)
+    starts = F.transform(phrases, lambda h: h.start)
+
+    def labels(hits: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda h: h.label))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda h: h.confidence)), F.lit(0.0)).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archive files and read back: what its record says."""
+    pages = read(spark, tables_dir, "pages").select(
+        F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("record_id"),
+        F.col("page_id").alias("order"),
+        F.col("url").alias("target_uri"),
+        F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"),
+    )
+    files = warc.write_archives(warc.with_revisits(pages))
+    return warc.read_archives(files).where("last").select(
+        F.expr("try_cast(record_id as bigint)").alias("page_id"),
+        F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.expr("try_cast(refers_to as bigint)").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_graph.search(vector_graph.build_graphs(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences: the pieces, with a checksum of their token ids."""
+    pieces = packing.pack(read(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def length_class() -> Column:
+    """Short notes, articles and long texts: the top level of the mixture."""
+    n = F.coalesce(F.length("text"), F.lit(0))
+    return F.when(n < 1000, "note").when(n < 10_000, "article").otherwise("long")
+
+
+def mixture(docs: DataFrame) -> DataFrame:
+    """Documents selected so that classes, languages and sources weigh as the root of their sizes, nine tenths of all words."""
+    levels = {"class": length_class(), "language": F.col("lang"), "origin": F.col("source")}
+    return mixing.mix(docs, levels, weights=[F.sqrt("tokens")] * 3, budget=0.9, epochs=1)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the mixture selects, without their texts."""
+    return mixture(read(spark, tables_dir, "documents")).drop("text")

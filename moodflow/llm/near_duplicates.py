@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.llm.components import connected_components
+from moodflow.llm.packed import PACKET, deal, opened
 from moodflow.llm.stored import shards, stored
 from moodflow.llm.words import mix, shingle_sets, slices
 
@@ -103,23 +104,6 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
-def deal(keys: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Pairs of keys and values as one row of packed arrays for each part of the key domain."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    present, starts = np.unique(part[order], return_index=True)
-    ends = np.r_[starts[1:], len(order)]
-    keys, values = keys[order], values[order]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(present, pa.int64()),
-            pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-        ],
-        ["part", "keys", "vals"],
-    )
-
-
 def _sign(batches: Iterator[pa.RecordBatch], size: int, threshold: Fraction, parts: int) -> Iterator[pa.RecordBatch]:
     keys, owners, held, seen = [], [], 0, set()
     ends: dict[int, tuple[int, int]] = {}
@@ -144,10 +128,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, threshold: Fraction, par
 
 def _shared(packets: pa.Table) -> pa.Table:
     """(signature, content) of the signatures that several contents have."""
-    keys = np.frombuffer(b"".join(packets.column("keys").to_pylist()), np.uint64)
-    owners = np.frombuffer(b"".join(packets.column("vals").to_pylist()), np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
+    keys, owners = opened(packets)
     same = np.r_[False, keys[1:] == keys[:-1], False]
     several = same[:-1] | same[1:]
     keys, owners = keys[several], owners[several]
@@ -274,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: Fraction = Fraction(4, 5),
 
     shared = (
         docs.select("text")
-        .mapInArrow(partial(_sign, size=words, threshold=threshold, parts=parts), "part long, keys binary, vals binary")
+        .mapInArrow(partial(_sign, size=words, threshold=threshold, parts=parts), PACKET)
         .groupBy("part")
         .applyInArrow(_shared, "signature long, content long")
     )
@@ -320,3 +301,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: Fraction = Fraction(4, 5),
     return described.join(by_content, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
+
+
+def without_near_duplicates(docs: DataFrame, threshold: Fraction = Fraction(4, 5), words: int = 5) -> DataFrame:
+    """The rows of ``docs`` (text, ...) but for all but the first of each group of near duplicates.
+
+    Rows count as they are stored: repeated rows are duplicates whatever their
+    ids.  ``docs`` must give its rows in the same order each time, as a stored table does.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold, words)
+    spare = stored(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_row")), "spare_documents")
+    return numbered.join(spare, "_row", "left_anti").drop("_row")

@@ -14,6 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,20 +69,23 @@ def fill(source: np.ndarray, tokens: np.ndarray, share: np.ndarray, owed: np.nda
     return np.array(pieces, np.int64).reshape(-1, 5)
 
 
-def _pack_lane(docs: pa.Table, sources: pa.Table, path: str) -> pa.Table:
+def _pack_lane(rows: pa.Table, path: str) -> pa.Table:
+    """Pack the documents of a lane; rows with a share describe its sources."""
+    described = rows.column("share").is_valid()
+    docs, sources = rows.filter(pc.invert(described)), rows.filter(described)
     names = sources.column("source").to_pylist()
     code = {name: i for i, name in enumerate(names)}
     ids, counts = [], []
     for batch in docs.combine_chunks().to_batches():
-        for rows in slices(batch, "text", LANE_BYTES):
-            found, offsets = encode(rows.column("text"), path)
+        for part in slices(batch, "text", LANE_BYTES):
+            found, offsets = encode(part.column("text"), path)
             counts.append(np.diff(offsets) + 1)
             ids.append(np.insert(found, offsets[1:], END_OF_TEXT))
     tokens = np.concatenate(counts) if counts else np.zeros(0, np.int64)
     begin = np.cumsum(tokens) - tokens
     every = np.concatenate(ids).astype("<u4") if ids else np.zeros(0, "<u4")
     source = np.array([code[x] for x in docs.column("source").to_pylist()], np.int64)
-    lane = docs.column("lane")[0].as_py() if docs.num_rows else 0
+    lane = rows.column("lane")[0].as_py()
     doc, start, size, sequence, offset = fill(
         source, tokens, sources.column("share").to_numpy(), sources.column("owed").to_numpy()
     ).T
@@ -134,8 +138,6 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: dict[str,
         .withColumn("owed", F.coalesce(F.sum(F.col("share") * F.col("lane_bytes") - F.col("bytes")).over(before), F.lit(0.0)) / BYTES_PER_TOKEN)
         .select("lane", "source", "share", "owed")
     )
-    return (
-        docs.groupBy("lane")
-        .cogroup(sources.groupBy("lane"))
-        .applyInArrow(lambda rows, own: _pack_lane(rows, own, path), PIECE)
-    )
+    # A lane's sources come to its task as rows among the documents.
+    rows = docs.withColumns({"share": F.lit(None).cast("double"), "owed": F.lit(None).cast("double")})
+    return rows.unionByName(sources, allowMissingColumns=True).groupBy("lane").applyInArrow(lambda lane: _pack_lane(lane, path), PIECE)

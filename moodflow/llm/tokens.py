@@ -65,8 +65,8 @@ def visible_before(text: np.ndarray, at: np.ndarray) -> np.ndarray:
 def piece_starts(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where pieces start: with each text, and at white space after a surely visible character."""
     white = np.flatnonzero(WHITE_SPACE[text[1:]]) + 1
-    starts = np.r_[offsets[:-1], white[visible_before(text, white)]]
-    return np.unique(starts[starts < len(text)])
+    starts = np.sort(np.r_[offsets[:-1], white[visible_before(text, white)]], kind="stable")
+    return starts[np.r_[starts[1:] > starts[:-1], True] & (starts < len(text))]
 
 
 def encode_pieces(text: np.ndarray, start: np.ndarray, end: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
