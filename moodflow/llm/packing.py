@@ -28,7 +28,7 @@ END_OF_TEXT = 0
 LEAST_PIECE = 256
 
 # Bytes of text in a lane, about; a longer document makes its lane longer.
-LANE_BYTES = 12 << 20
+LANE_BYTES = 8 << 20
 
 # For turning a lane's bytes into tokens where deficits pass between lanes.
 BYTES_PER_TOKEN = 3
