@@ -201,8 +201,9 @@ def with_revisits(records: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Of the records with the same payload of at least ``least_bytes`` the one with
     the largest ``order`` keeps it and the others refer to it; among repeated
-    rows one keeps it.  A null order is the smallest.
+    rows one keeps it.  A null order is the smallest; a null payload is empty.
     """
+    records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
     records = records.withColumn("digest", F.sha1("payload")).withColumn("_row", F.monotonically_increasing_id())
     large = records.where(F.octet_length("payload") >= least_bytes)
     kept = (
