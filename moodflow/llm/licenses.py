@@ -66,7 +66,7 @@ STATEMENTS = [
     (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.9, " under "),
     (r"subject to (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.85, "subject to "),
     (r"licen[cs]e {}", 2, 0.7, " licen"),
-    (r"{} licen[cs]ed?", 2, 0.7, " licen"),
+    (r"{} licen[cs]e", 2, 0.7, " licen"),
 ]
 
 # Phrases that are always reported, whatever stands around them.
