@@ -207,6 +207,29 @@ def keyword_match(text: str | Column, pattern: str) -> Column:
     return F.coalesce(folded.rlike(pattern), F.lit(False))
 
 
+def term_pattern(term: str | Column) -> Column:
+    """The pattern of ``keyword_pattern`` for one trimmed term in a column."""
+    folded = F.translate(_col(term), _TURKISH_I, _TURKISH_I_STANDINS)
+    quoted = F.regexp_replace(folded, r"([\x00-\x7F&&[^A-Za-z0-9]])", r"\\$1")
+    return F.concat(F.lit(f"(?iu)(?<![{_WORD_CHAR}])(?:"), quoted, F.lit(f")(?![{_WORD_CHAR}])"))
+
+
+def pattern_match(text: str | Column, pattern: str | Column) -> Column:
+    """Whether text matches the pattern that its own row holds; NULL text is False."""
+    folded = F.translate(_col(text), _TURKISH_I, _TURKISH_I_STANDINS)
+    return F.coalesce(F.regexp_like(folded, _col(pattern)), F.lit(False))
+
+
+def word_runs(text: str | Column) -> Column:
+    """The distinct runs of ASCII word characters, in lower case; NULL text has none.
+
+    The long s and the Kelvin sign count as the letters that they match when case is ignored.
+    """
+    folded = F.translate(_col(text), _TURKISH_I + "\u017f\u212a", _TURKISH_I_STANDINS + "sk")
+    runs = F.regexp_extract_all(F.lower(folded), F.lit("[a-z0-9_]+"), F.lit(0))
+    return F.array_distinct(F.coalesce(runs, F.array().cast("array<string>")))
+
+
 def is_retweet(text: str | Column) -> Column:
     """True when the raw text starts with the retweet marker 'RT @'; NULL is not."""
     return F.coalesce(_col(text).startswith("RT @"), F.lit(False))

@@ -50,6 +50,9 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 ARCHIVE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
+# Valid archives hold times in UTC only; other offsets are parsed but reported.
+UTC_ARCHIVE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\+00:00$"
+
 
 def parse_archive_time(s: str | Column) -> Column:
     """Parse an archive time string; NULL for NULL or impossible values."""

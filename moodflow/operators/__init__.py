@@ -1 +1 @@
-"""DataFrame -> DataFrame building blocks: text, lexicon, Naive Bayes, posts, quality, sketches."""
+"""DataFrame -> DataFrame building blocks: text, lexicon, Naive Bayes, posts, quality."""

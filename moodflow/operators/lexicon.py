@@ -27,11 +27,11 @@ NEGATORS = ("not", "no", "never")
 
 POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
 
-# Only a lexicon word of this form can equal a normalized word.
+# Lexicon words that the audit reports as able to match: letters, after a '#' or not.
 MATCHABLE_WORD = r"^#?[a-z_]+$"
 
-# Below this many tokens, comparing ratios rounded to 5 places is the sign of pos + neg.
-_EXACT_SIGN_TOKENS = 100_000
+# All that a normalized word can be, but for the empty one: a lone '#' is a word too.
+NORMALIZED_WORD = r"^(#|#?[a-z_]+)$"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -75,7 +75,7 @@ def lookup_scores(
     Every input row is kept once.  The lexicon side is reduced to words that a
     normalized word can equal, then broadcast if its size allows.
     """
-    lookup = lexicon.where(F.col("word").rlike(MATCHABLE_WORD)).select(
+    lookup = lexicon.where(F.col("word").rlike(NORMALIZED_WORD)).select(
         "word", F.col("score").alias("_lex_score")
     )
     if size_bound(lexicon) is not None:
@@ -107,12 +107,7 @@ def ratio_label(pos: str = "pos", neg: str = "neg", n_tokens: str = "n_tokens"):
     m = F.greatest(n, F.lit(1))
     pos_ratio = F.bround(p / m, 5)
     neg_ratio = F.bround(F.abs(q / m), 5)
-    by_ratio = (
-        F.when(pos_ratio > neg_ratio, POSITIVE).when(pos_ratio < neg_ratio, NEGATIVE).otherwise(NEUTRAL)
-    )
-    net = p + q
-    by_sign = F.when(net > 0, POSITIVE).when(net < 0, NEGATIVE).otherwise(NEUTRAL)
-    return F.when(n < _EXACT_SIGN_TOKENS, by_sign).otherwise(by_ratio)
+    return F.when(pos_ratio > neg_ratio, POSITIVE).when(pos_ratio < neg_ratio, NEGATIVE).otherwise(NEUTRAL)
 
 
 def label_by_ratio(scores: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
-from moodflow.functions.time import ARCHIVE_TIME_PATTERN, parse_archive_time
+from moodflow.functions.time import UTC_ARCHIVE_TIME_PATTERN, parse_archive_time
 from moodflow.operators.lexicon import MATCHABLE_WORD
 
 VALID_CODES = ("0", "2", "4")
@@ -41,7 +41,7 @@ def feed_reason(df: DataFrame) -> Column:
 def archive_time_is_bad(created: str = "created_at") -> Column:
     """NULL, or not a real time written as 'YYYY-MM-DD HH:MM:SS+00:00'."""
     c = F.col(created)
-    return F.coalesce(~c.rlike(ARCHIVE_TIME_PATTERN) | parse_archive_time(c).isNull(), F.lit(True))
+    return F.coalesce(~c.rlike(UTC_ARCHIVE_TIME_PATTERN) | parse_archive_time(c).isNull(), F.lit(True))
 
 
 def with_repeats(df: DataFrame, reason: Column) -> DataFrame:
@@ -54,12 +54,15 @@ def with_repeats(df: DataFrame, reason: Column) -> DataFrame:
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_reason", reason)
-    first = grouped.select(*cols, F.col("_reason").alias("reason"),
-                           F.when(F.col("_reason").isNull(), F.lit(1)).otherwise(F.col("_n")).alias("copies"))
-    rest = grouped.where(F.col("_reason").isNull() & (F.col("_n") > 1)).select(
-        *cols, F.lit("repeat").alias("reason"), (F.col("_n") - 1).alias("copies")
+    valid = F.struct(F.lit(None).cast("string").alias("reason"), F.lit(1).cast("long").alias("copies"))
+    repeat = F.struct(F.lit("repeat").alias("reason"), (F.col("_n") - 1).alias("copies"))
+    failed = F.struct(F.col("_reason").alias("reason"), F.col("_n").alias("copies"))
+    parts = (
+        F.when(F.col("_reason").isNotNull(), F.array(failed))
+        .when(F.col("_n") > 1, F.array(valid, repeat))
+        .otherwise(F.array(valid))
     )
-    return first.unionByName(rest)
+    return grouped.select(*cols, F.explode(parts).alias("_part")).select(*cols, "_part.reason", "_part.copies")
 
 
 def reason_counts(checked: DataFrame) -> DataFrame:

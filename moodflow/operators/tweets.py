@@ -112,13 +112,15 @@ def decode_polarity(
 def latest_landing(df: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value, all columns kept.
 
-    A hash aggregate with a map-side partial step, so a post landed many times
-    costs one row per task before the shuffle.  Rows tied on (key, order) must be
-    identical copies, which the feed guarantees.
+    The aggregate has a map-side partial step, so a post landed many times costs
+    one row per task before the shuffle.  Each column is picked on its own: those
+    that the caller does not use are never read, and where only numbers and times
+    are used the aggregate is hashed (strings make it a sort aggregate).  Rows tied
+    on (key, order) must be identical copies, which the feed guarantees.
     """
-    others = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
-    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
+    others = [c for c in df.columns if c not in (key, order)]
+    latest = df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in others])
+    return latest.select(*df.columns)
 
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ times the model is used.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,6 +168,9 @@ def bayes_cross_validation(
             int(all_totals["t_neg"] or 0) - int(r["t_neg"] or 0),
             int(all_totals["v"] or 0) - int(r["only_here"] or 0),
         )
+    for fold, totals in train_totals.items():
+        if not totals.n_pos or not totals.n_neg:
+            raise ValueError(f"training without fold {fold} has rows of one class only")
 
     def per_fold_value(fn):
         expr = F.lit(None).cast("double")
@@ -203,10 +207,13 @@ def bayes_cross_validation(
     scored = per_candidate[0]
     for p in per_candidate[1:]:
         scored = scored.unionByName(p)
-    fold_acc = scored.groupBy("smoothing", "fold").agg(F.avg(F.col("_ok").cast("double")).alias("acc"))
-    mean_acc = fold_acc.groupBy("smoothing").agg(F.avg("acc").alias("mean_accuracy")).collect()
-    best = sorted(mean_acc, key=lambda r: (-r["mean_accuracy"], r["smoothing"]))[0]["smoothing"]
-    result = [(float(r["smoothing"]), float(r["mean_accuracy"]), float(r["smoothing"]) == best) for r in mean_acc]
+    # Counts by fold make exact fractions, so equal candidates tie whatever the order of the rows.
+    parts: dict[float, list[Fraction]] = {}
+    for r in scored.groupBy("smoothing", "fold").agg(F.count_if("_ok").alias("right"), F.count(F.lit(1)).alias("n")).collect():
+        parts.setdefault(r["smoothing"], []).append(Fraction(r["right"], r["n"]))
+    means = {smoothing: sum(found) / len(found) for smoothing, found in parts.items()}
+    best = min(means, key=lambda smoothing: (-means[smoothing], smoothing))
+    result = [(smoothing, float(mean), smoothing == best) for smoothing, mean in means.items()]
     return spark.createDataFrame(result, "smoothing double, mean_accuracy double, best boolean")
 
 

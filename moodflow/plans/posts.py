@@ -22,35 +22,32 @@ from moodflow.sources.storage import work_dir
 LABEL_COLUMNS = ["id", "screen_name", "created_at", "lang", "pos", "neg", "n_tokens", "sentiment"]
 
 
-def feed_attributes(spark: SparkSession, tables_dir: str, extra: Sequence[str | Column] = ()) -> DataFrame:
-    """Feed rows with the flat attributes the per-post reports use, plus ``extra``."""
-    return tables.feed(spark, tables_dir).select(
-        "id",
-        "fetched_at",
-        F.col("user.screen_name").alias("screen_name"),
-        "created_at",
-        "lang",
-        *extra,
-        "text",
-    )
+ATTRIBUTES = ("screen_name", "created_at", "lang")
+
+
+def feed_attributes(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Feed rows with id, fetched_at, text and the named columns; ``screen_name`` is the author's handle."""
+    named = [F.col("user.screen_name").alias(c) if c == "screen_name" else F.col(c) for c in columns]
+    return tables.feed(spark, tables_dir).select("id", "fetched_at", *named, "text")
 
 
 def post_labels(
     spark: SparkSession,
     tables_dir: str,
-    extra: Sequence[str] = (),
+    columns: Sequence[str] = ATTRIBUTES,
     lexicon: DataFrame | None = None,
 ) -> DataFrame:
-    """Lexicon label of every distinct post (latest landing), with ``extra`` feed columns.
+    """Lexicon label of every distinct post (latest landing), with the named feed columns.
 
-    Columns: id, fetched_at, screen_name, created_at, lang, *extra, pos, neg,
-    n_tokens, sentiment.
+    Columns: id, fetched_at, *columns, pos, neg, n_tokens, sentiment.  Each report
+    names what it needs, as these columns travel with every text's score.  The
+    label is derived after the latest landing is picked, from numbers alone.
     """
-    rows = feed_attributes(spark, tables_dir, extra)
+    rows = feed_attributes(spark, tables_dir, columns)
     carry = [c for c in rows.columns if c != "text"]
     lexicon = lexicon if lexicon is not None else feed_lexicon(spark, tables_dir)
     labelled = lx.label_texts(rows, lexicon, carry=carry)
-    return tw.latest_landing(labelled, "id", "fetched_at")
+    return lx.label_by_ratio(tw.latest_landing(labelled.drop("sentiment"), "id", "fetched_at"))
 
 
 def tweet_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

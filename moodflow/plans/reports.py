@@ -19,7 +19,6 @@ from moodflow.operators import lexicon as lx
 from moodflow.operators import tweets as tw
 from moodflow.operators.joins import lookup_join
 from moodflow.operators.ranking import top_k, top_k_per_group
-from moodflow.operators.sketches import misra_gries
 from moodflow.plans import sql_fragments as sq
 from moodflow.plans.posts import latest_features, post_labels
 from moodflow.plans.sentiment import feed_lexicon
@@ -41,7 +40,7 @@ def _label_counts():
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per UTC creation day and label, with each label's share of the day."""
-    labels = post_labels(spark, tables_dir)
+    labels = post_labels(spark, tables_dir, ["created_at"])
     daily = labels.groupBy(utc_day("created_at").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("n"))
     day_total = F.sum("n").over(Window.partitionBy("day"))
     return daily.withColumn("share", F.col("n") / day_total)
@@ -49,13 +48,13 @@ def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per language code (NULL is its own group) and label."""
-    labels = post_labels(spark, tables_dir)
+    labels = post_labels(spark, tables_dir, ["lang"])
     return labels.groupBy("lang", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
 def sentiment_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: posts, posts per label and the mean net score (pos + neg)."""
-    labels = post_labels(spark, tables_dir).where(F.col("screen_name").isNotNull())
+    labels = post_labels(spark, tables_dir, ["screen_name"]).where(F.col("screen_name").isNotNull())
     return labels.groupBy("screen_name").agg(
         F.count(F.lit(1)).alias("n_posts"),
         *_label_counts(),
@@ -65,7 +64,7 @@ def sentiment_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: posts and posts per label."""
-    labels = post_labels(spark, tables_dir).where(F.col("screen_name").isNotNull())
+    labels = post_labels(spark, tables_dir, ["screen_name", "created_at"]).where(F.col("screen_name").isNotNull())
     return labels.groupBy("screen_name", utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), *_label_counts()
     )
@@ -83,7 +82,7 @@ def top_accounts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
 
 def engagement_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likes and reposts per label, each post counted once at its latest landing."""
-    labels = post_labels(spark, tables_dir, extra=["favorite_count", "retweet_count"])
+    labels = post_labels(spark, tables_dir, ["favorite_count", "retweet_count"])
     return labels.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum("favorite_count").alias("likes"),
@@ -189,7 +188,7 @@ def lexicon_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_negative_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` distinct posts with the lowest net score; ties by id."""
-    labels = post_labels(spark, tables_dir).select(
+    labels = post_labels(spark, tables_dir, ["created_at", "screen_name"]).select(
         utc_day("created_at").alias("day"), "id", "screen_name", (F.col("pos") + F.col("neg")).alias("net")
     )
     ranked = top_k_per_group(labels, k, ["day"], [F.col("net").asc(), F.col("id").asc()])
@@ -211,7 +210,7 @@ def rolling_sentiment_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     The window runs over one row per calendar day, so its single partition holds
     as many rows as the span has days, whatever the data volume.
     """
-    labels = post_labels(spark, tables_dir)
+    labels = post_labels(spark, tables_dir, ["created_at"])
     daily = labels.groupBy(utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_is(lx.POSITIVE)).alias("n_pos"), F.count_if(_is(lx.NEGATIVE)).alias("n_neg")
     )
@@ -271,17 +270,21 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC landing day: rows, the largest and the lower-median lag, and rows over 1 h and 1 day."""
     feed = tables.feed(spark, tables_dir).select("created_at", "fetched_at")
     lag_us = F.unix_micros("fetched_at") - F.unix_micros("created_at")
-    rows = feed.select(
-        utc_day("fetched_at").alias("day"),
-        seconds_between("fetched_at", "created_at").alias("lag_s"),
-        lag_us.alias("lag_us"),
-    )
-    return rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    counted = feed.groupBy(utc_day("fetched_at").alias("day"), seconds_between("fetched_at", "created_at").alias("lag_s")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(lag_us > 3_600_000_000).alias("over_1h"),
+        F.count_if(lag_us > 86_400_000_000).alias("over_1d"),
+    )
+    # The lower median is the first lag by which half of the day's known lags are reached.
+    known = F.when(F.col("lag_s").isNotNull(), F.col("n"))
+    upto = F.sum(known).over(Window.partitionBy("day").orderBy(F.col("lag_s").asc_nulls_last()))
+    half = F.sum(known).over(Window.partitionBy("day")) / 2
+    return counted.withColumn("reached", F.when(upto >= half, F.col("lag_s"))).groupBy("day").agg(
+        F.sum("n").alias("n_rows"),
         F.max("lag_s").alias("max_lag_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_s)").cast("long").alias("median_lag_s"),
-        F.count_if(F.col("lag_us") > 3_600_000_000).alias("n_over_1h"),
-        F.count_if(F.col("lag_us") > 86_400_000_000).alias("n_over_1d"),
+        F.min("reached").alias("median_lag_s"),
+        F.sum("over_1h").alias("n_over_1h"),
+        F.sum("over_1d").alias("n_over_1d"),
     )
 
 
@@ -293,7 +296,7 @@ def sentiment_by_hashtag(spark: SparkSession, tables_dir: str, k: int = 50) -> D
     id.  One aggregate per tag yields its occurrences and its posts per label,
     so the top-k cut and the counts come from the same pass.
     """
-    labels = post_labels(spark, tables_dir).select("id", "sentiment")
+    labels = post_labels(spark, tables_dir, []).select("id", "sentiment")
     tags = latest_features(spark, tables_dir, {"tags": tx.hashtags("text")}).select("id", "tags")
     per_post = tags.join(labels, "id").select("id", "sentiment", F.explode("tags").alias("tag")).groupBy(
         "id", "tag"
@@ -327,7 +330,7 @@ def approx_engagement_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     A Greenwald-Khanna sketch per group: rank error at most n / accuracy, and every
     returned value is one of the group's values.
     """
-    labels = post_labels(spark, tables_dir, extra=["favorite_count"]).where(
+    labels = post_labels(spark, tables_dir, ["favorite_count"]).where(
         F.col("favorite_count").isNotNull()
     )
     q = F.percentile_approx("favorite_count", [0.5, 0.9, 0.99], accuracy)
@@ -369,22 +372,71 @@ def sample_posts_by_label(
     )
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.005, k: int = 2000) -> DataFrame:
+def relabelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose first and latest landing have different lexicon labels, with both texts.
+
+    At equal times a feed landing comes before one of an edited post.  Labels are
+    compared first, so only the texts of relabelled posts meet them again.
+    """
+    def landings(table: DataFrame, edited: int) -> DataFrame:
+        return table.select("id", "fetched_at", F.lit(edited).alias("edited"), "text")
+
+    both = landings(tables.feed(spark, tables_dir), 0).union(landings(tables.edited_landings(spark, tables_dir), 1))
+    labelled = lx.label_texts(both, feed_lexicon(spark, tables_dir), carry=["id", "fetched_at", "edited"])
+    at = F.struct("fetched_at", "edited")
+    changed = labelled.groupBy("id").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"),
+        F.min_by("sentiment", at).alias("first_sentiment"), F.max_by("sentiment", at).alias("last_sentiment"),
+    ).where("first_sentiment != last_sentiment")
+    ends = both.join(changed, "id").where((at == F.col("first")) | (at == F.col("last")))
+    texts = ends.groupBy("id", "first", "last", "first_sentiment", "last_sentiment").agg(
+        F.min_by("text", at).alias("first_text"), F.max_by("text", at).alias("last_text")
+    )
+    return texts.select(
+        "id", F.col("first.fetched_at").alias("first_at"), F.col("last.fetched_at").alias("last_at"),
+        "first_sentiment", "last_sentiment", "first_text", "last_text",
+    )
+
+
+def daily_word_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and scored word: how far the word moved the mean net score per post since the day before.
+
+    Only days that follow a day with posts have rows; all posts of a day count in its mean.
+    """
+    posts = latest_features(spark, tables_dir, {"words": _normalized_words(F.col("text"))}).select(
+        utc_day("created_at").alias("day"), "words"
+    )
+    per_day = posts.groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
+    words = lx.lookup_scores(posts.select("day", F.explode("words").alias("word")), feed_lexicon(spark, tables_dir))
+    counts = words.where("score != 0").groupBy("day", "word", "score").agg(F.count(F.lit(1)).alias("n"))
+    # A day's counts stand once for the day itself and once for the day after.
+    sides = F.explode(F.array(
+        F.struct("day", F.col("n").alias("n"), F.lit(0).cast("long").alias("n_before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("n"), F.col("n").alias("n_before")),
+    ))
+    pairs = counts.select("word", "score", sides.alias("at")).groupBy(F.col("at.day").alias("day"), "word", "score").agg(
+        F.sum("at.n").alias("n"), F.sum("at.n_before").alias("n_before")
+    )
+    before = per_day.select(F.date_add("day", 1).alias("day"), F.col("posts").alias("posts_before"))
+    shift = F.col("score") * (F.col("n") / F.col("posts") - F.col("n_before") / F.col("posts_before"))
+    return pairs.join(per_day, "day").join(before, "day").select("day", "word", "score", "n", "n_before", shift.alias("shift"))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.005, counters: int = 10_000) -> DataFrame:
     """Words making up at least ``support`` of all normalized words, from one bounded-memory pass.
 
-    Every landing counts.  Each task keeps a Misra-Gries summary of ``k``
-    counters, so memory does not grow with the vocabulary; estimates undercount
-    by at most N / (k + 1).  Words whose estimate reaches ``support * N`` minus
-    that bound are reported, which keeps every word at or above the support.
+    Every landing counts.  The sketch keeps ``counters`` words, so memory does not
+    grow with the vocabulary, and it returns the 2 / support most frequent ones:
+    more than can reach the support.
     """
     feed = tables.feed(spark, tables_dir).select("text")
     words = feed.select(F.explode(_normalized_words(F.col("text"))).alias("word"))
-    path = work_dir(spark, "heavy_hitters")
-    summary = sinks.store_table(misra_gries(words, "word", k), path)
-    total = summary.agg(F.sum("seen")).first()[0] or 0
-    floor = support * total - total / (k + 1)
-    return summary.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(floor))).select(
-        F.col("item").alias("word"), F.col("est").alias("est_n")
+    sketch = words.agg(
+        F.expr(f"approx_top_k(word, {int(2 / support)}, {counters})").alias("top"), F.count("word").alias("total")
+    )
+    top = sketch.select("total", F.explode("top").alias("top"))
+    return top.where(F.col("top.count") >= support * F.col("total")).select(
+        F.col("top.item").alias("word"), F.col("top.count").alias("est_n")
     )
 
 

@@ -41,7 +41,7 @@ flipped AS (
     FROM lexicon
 ),
 matchable AS (
-    SELECT word, score FROM flipped WHERE regexp_full_match(word, '#?[a-z_]+')
+    SELECT word, score FROM flipped WHERE regexp_full_match(word, '#|#?[a-z_]+')
 )"""
 
 

@@ -76,7 +76,8 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """
     whole = spark.read.text(path, wholetext=True)
     # A final line break ends the last line; it does not start an empty one.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    value = F.col("value")
+    body = F.when(value.endswith("\n"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
     lines = whole.select(F.posexplode(F.split(body, "\n")).alias("pos", "entry"))
     return lines.select(
         (F.col("pos") + 1).cast("long").alias("line_no"),

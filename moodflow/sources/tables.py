@@ -9,7 +9,6 @@ scan; callers select only the columns they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodflow.sources import schemas
 
@@ -18,10 +17,12 @@ ARCHIVE = "tweet_archive"
 LEXICON_LINES = "lexicon_lines"
 TRAINING = "training_posts"
 SEARCHES = "saved_searches"
+EDITED = "edited_landings"
 
 # Declared schemas of the stored tables; any other table is read with the schema in its files.
 DECLARED = {
     FEED: schemas.FEED,
+    EDITED: schemas.FEED,
     ARCHIVE: schemas.ARCHIVE_TEXT,
     LEXICON_LINES: schemas.LEXICON_LINES,
     TRAINING: schemas.TRAINING_POSTS,
@@ -33,31 +34,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
-
-    A small table stored as one Parquet row group is read by one task, which
-    then does all of the text work alone.  Large inputs have many splits and
-    are returned unchanged, so this never adds a shuffle at scale.
-
-    The spread rows keep their scan order within each new partition (they are
-    numbered in the scan and sorted by that number after the shuffle), so a
-    recomputed task sees its rows in the same order however the shuffle blocks
-    arrive, and row numbers assigned downstream do not change on a retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        order = "_scan_order"
-        numbered = df.withColumn(order, F.monotonically_increasing_id())
-        return numbered.repartition(cores).sortWithinPartitions(order).drop(order)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """One stored table of the folder, spread over the cores if it has too few splits."""
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One stored table of the folder."""
     reader = spark.read.schema(DECLARED[name]) if name in DECLARED else spark.read
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_small else df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +45,11 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 
 
+def edited_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landings of posts whose authors edited them, in the columns of the feed."""
+    return read_table(spark, tables_dir, EDITED)
+
+
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived posts with the creation time as stored text."""
     return read_table(spark, tables_dir, ARCHIVE)
@@ -72,7 +57,7 @@ def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lexicon file as (line_no, entry) rows."""
-    return read_table(spark, tables_dir, LEXICON_LINES, spread_small=False)
+    return read_table(spark, tables_dir, LEXICON_LINES)
 
 
 def training_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,4 +67,4 @@ def training_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword searches: search_id, name, terms, since, until, lang."""
-    return read_table(spark, tables_dir, SEARCHES, spread_small=False)
+    return read_table(spark, tables_dir, SEARCHES)

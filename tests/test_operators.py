@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from moodflow.functions.time import seconds_between, utc_day, utc_hour
-from moodflow.operators import quality, sketches
+from moodflow.operators import quality
 from moodflow.operators import tweets as tw
 from moodflow.plans.archive import merge_into_archive
 from moodflow.sources import schemas
@@ -70,20 +70,6 @@ def test_latest_landing_picks_the_greatest_fetch_time(spark):
     assert got == {1: 7, 2: 4}
 
 
-def test_misra_gries_with_a_hot_item_stays_within_its_bound(spark):
-    items = ["hot"] * 3000 + [f"w{i % 700}" for i in range(6000)] + ["warm"] * 400
-    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(5)
-    k = 50
-    summary = {r.item: (r.est, r.seen) for r in sketches.misra_gries(df, "word", k).collect()}
-    total = summary[None][1]
-    assert total == len(items)
-    exact = Counter(items)
-    for item, (est, _) in summary.items():
-        if item is not None:
-            assert exact[item] - total / (k + 1) <= est <= exact[item]
-    assert "hot" in summary and "warm" in summary
-
-
 def test_sampling_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, "Positive" if i % 3 else "Negative") for i in range(2000)],
                                "id long, sentiment string")
@@ -103,18 +89,6 @@ def test_search_filters_combine(spark):
     assert [r.text for r in tw.search(df).collect()] == ["covid today", "#CovidVaccine"]
 
 
-def test_spread_keeps_scan_order_within_each_partition(spark, tmp_path):
-    from moodflow.sources.tables import spread
-
-    path = str(tmp_path / "one_split")
-    spark.range(0, 5000).coalesce(1).write.parquet(path)
-    spread_df = spread(spark.read.parquet(path))
-    assert spread_df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    parts = spread_df.rdd.glom().map(lambda rows: [r.id for r in rows]).collect()
-    assert sorted(i for p in parts for i in p) == list(range(5000))
-    assert all(p == sorted(p) for p in parts)
-
-
 def test_broadcast_check_counts_rows_and_string_bytes(spark):
     from moodflow.operators.joins import SizeBound, fits_broadcast, measure
 

@@ -7,6 +7,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from moodflow.functions import text as tx
 from moodflow.operators import lexicon as lx
 
@@ -110,13 +112,28 @@ def test_keyword_match_uses_simple_case_folding(spark):
     assert got == [True, True, False, False, True, True]
 
 
-def test_each_saved_search_regex_is_evaluated_once(spark, small_tables):
-    from moodflow.plans import feed
-
-    counts = feed.search_matches(spark, small_tables)
-    plan = counts._jdf.queryExecution().sparkPlan().toString()
-    searches = spark.read.parquet(f"{small_tables}/saved_searches.parquet").count()
-    assert 0 < plan.count("RLIKE(") <= searches
+def test_thousands_of_searches_read_the_feed_once(spark, small_tables):
+    import datetime as dt
+
+    from moodflow.plans.feed import search_hits
+
+    # Searches invented for the test, over words of the posts and some odd terms.
+    feed = spark.read.parquet(f"{small_tables}/tweet_feed.parquet").select("id", "created_at", "lang", "text").limit(150)
+    posts = feed.collect()
+    words = sorted({w for r in posts for w in (r.text or "").split()})
+    terms = [[w, " "] for w in (words * 8)[:4990]] + [["\u212aovid", "é"], ["#"], [], None, ["a b", "A B"], [""], ["İyi"], ["_"], ["🙂"], ["\u017fad"]]
+    day = dt.date(2022, 4, 10)
+    rows = [(i, t, dt.date(2022, 1, 1), day if i % 3 else dt.date(2023, 1, 1), "en" if i % 5 == 0 else None) for i, t in enumerate(terms)]
+    searches = spark.createDataFrame(rows, "search_id long, terms array<string>, since date, until date, lang string")
+    hits = search_hits(spark.createDataFrame(posts, feed.schema), searches)
+    asked = [r for r in rows if r[0] % 97 == 0 or r[0] >= 4990]
+    expected = []
+    for i, own, since, until, lang in asked:
+        found = spark.createDataFrame(posts, feed.schema).where(tx.contains_keyword("text", own or []))
+        found = found.where(F.col("created_at") < F.lit(dt.datetime(until.year, until.month, until.day, tzinfo=dt.timezone.utc)))
+        expected += [(r.id, i) for r in found.collect() if lang in (None, r.lang)]
+    chosen = {r[0] for r in asked}
+    assert sorted((r.id, r.search_id) for r in hits.collect() if r.search_id in chosen) == sorted(expected)
 
 
 def test_stored_table_reads_back_with_its_written_schema(spark, tmp_path):
