@@ -105,9 +105,11 @@ def mix(
     )
     # If not even the first document of the stretch fits, the prefix ends with the stretch before.
     ends = ends.select(*names, F.coalesce("last", F.shiftleft("stretch", 63 - COARSE_BITS) - 1).alias("last"))
+    # Stored, the leaves' cuts have a known size: small ones go to the documents, which then need no shuffle.
+    cuts = stored(plan.join(ends, names, "left").select(*names, "full", "last"), "leaf_cuts")
     passes = F.col("full") + F.when(order("full") <= F.col("last"), 1).otherwise(0)
     return (
-        placed.join(plan.join(ends, names, "left"), names)
+        placed.join(cuts, names)
         .withColumn("_passes", passes)
         .where("_passes > 0")
         .select(*own, F.explode(F.sequence(F.lit(1), F.col("_passes").cast("int"))).alias("epoch"))
