@@ -232,6 +232,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: Fraction = Fraction(4, 5),
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # Of a set's copies one row stands for all, so that copies never meet under one key.
+    holder = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     parts = shards(docs)
     described = stored(
         keyed.mapInArrow(
@@ -244,7 +246,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: Fraction = Fraction(4, 5),
         described.where("content is not null")
         .groupBy("content")
         .agg(
-            F.min("text_key").alias("text_key"),
+            F.min_by("text_key", holder).alias("text_key"),
+            F.min(holder).alias("holder"),
             F.min("sketch_a").alias("sketch_a"),
             F.min("sketch_b").alias("sketch_b"),
             F.count(F.lit(1)).alias("copies"),
@@ -269,12 +272,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: Fraction = Fraction(4, 5),
     blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = (
         families.join(blocks, "component")
-        .join(contents.select("content", "text_key", "copies"), "content")
-        .select("component", "content", "copies", "text_key", "blocks", F.pmod(F.xxhash64("content"), "blocks").alias("block"))
+        .join(contents.select("content", "text_key", "holder", "copies"), "content")
+        .select("component", "content", "copies", "text_key", "holder", "blocks", F.pmod(F.xxhash64("content"), "blocks").alias("block"))
     )
     compared = stored(
-        keyed.select("text", "text_key")
-        .join(members, "text_key")
+        keyed.select("text", "text_key", holder.alias("holder"))
+        .join(members, ["text_key", "holder"])
         .groupBy("text_key", "component", "content", "copies", "blocks", "block")
         .agg(F.min("text").alias("text"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
