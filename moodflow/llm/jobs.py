@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from moodflow.llm import language, licenses, mixing, near_duplicates, ngram_model, packing, toxicity, vector_graph, warc
 from moodflow.sources.tables import table_path
 
+# Times that a document may be chosen to bring a scarce group of the mixture up to its share.
+EPOCHS = 16
+
 # A fifth of the documents is kept out of training; which one differs by job.
 FOLDS = 5
 
@@ -129,9 +132,12 @@ def length_class() -> Column:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """Documents selected so that classes, languages and sources weigh as the root of their sizes, nine tenths of all words."""
+    """Documents selected so that classes, languages and sources weigh as the root of their sizes.
+
+    The class that is most above its share is taken once, and the others repeat up to theirs.
+    """
     levels = {"class": length_class(), "language": F.col("lang"), "origin": F.col("source")}
-    return mixing.mix(docs, levels, weights=[F.sqrt("tokens")] * 3, budget=0.9, epochs=1)
+    return mixing.mix(docs, levels, weights=[F.sqrt("tokens")] * 3, budget=None, epochs=EPOCHS)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def mix(
     docs: DataFrame,
     levels: dict[str, Column],
     weights: Sequence[Column] | None = None,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     epochs: int = 2,
     seed: int = 1,
 ) -> DataFrame:
@@ -59,7 +59,8 @@ def mix(
     gives a document's group.  ``weights`` has, for each level, a node's weight
     as an expression over ``tokens`` (its documents' words) and the level names;
     by default siblings weigh the same.  ``budget`` is the number of tokens to
-    select as a part of those there are.  Null groups are groups of their own;
+    select as a part of those there are; None selects as many as it takes for the
+    top group that is largest for its weight to give all its tokens once.  Null groups are groups of their own;
     null and empty texts count as one word.  Repeated rows are chosen together.
     """
     weights = weights or [F.lit(1.0)] * len(levels)
@@ -70,13 +71,17 @@ def mix(
     sizes = stored(placed.select("doc_id", *names, word_count("text").alias("tokens")), "document_sizes")
 
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaves.agg((F.sum("tokens") * budget).alias("budget"))
+    budgets = None
     for i, weight in enumerate(weights):
         path = names[: i + 1]
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
         named = nodes.select("*", *[F.col(n).alias(level) for n, level in zip(path, levels)])
         nodes = named.select(*path, "tokens", (F.col("tokens") * epochs).alias("capacity"), weight.cast("double").alias("weight"), F.col(names[i]).alias("node"))
-        nodes = nodes.join(budgets, names[:i]) if i else nodes.withColumn("budget", F.lit(budgets.first()[0]))
+        if budgets is None:
+            total = F.sum("tokens") * budget if budget is not None else F.max(F.col("tokens") / F.col("weight")) * F.sum("weight")
+            nodes = nodes.withColumn("budget", F.lit(nodes.agg(total.cast("double")).first()[0]))
+        else:
+            nodes = nodes.join(budgets, names[:i])
         budgets = share_out(nodes, names[:i]).select(*path, "tokens", "budget")
         if i < len(weights) - 1:
             budgets = budgets.drop("tokens")

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from moodflow.llm.jobs import mixture
 from moodflow.llm.mixing import mix
 
 def levels():
@@ -38,3 +39,17 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, "s"), (1, "", "en", None), (1, "", "en", None)], "doc_id long, text string, lang string, source string")
     assert mix(docs, levels(), budget=1, epochs=1).count() == 3
     assert mix(docs.limit(0), levels()).count() == 0
+
+
+def test_mixture_reaches_its_targets(spark):
+    # 9000, 4000 and 1000 words in three classes: by the root of their sizes they weigh 3 : 2 : 1.
+    sizes = {"note": (100, 10), "article": (90, 100), "long": (4, 1000)}
+    lengths = {"note": 50, "article": 5000, "long": 20_000}
+    rows = [(" ".join(["w" * (lengths[c] // words)] * words), c) for c, (n, words) in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, t, "en", "s", c) for i, (t, c) in enumerate(rows)], "doc_id long, text string, lang string, source string, kind string")
+    got = Counter()
+    for r in mixture(docs).collect():
+        got[r.kind] += sizes[r.kind][1]
+    total = sum(got.values())
+    assert got["article"] == 9000
+    assert all(abs(got[c] / total - share) < 0.05 for c, share in {"article": 3 / 6, "long": 2 / 6, "note": 1 / 6}.items())
