@@ -1,7 +1,7 @@
 """License statements in texts, found by ordered signature rules.
 
 A text is brought to lower-case words with single spaces.  Rules are regular
-expressions over that form.  A rule runs only where its keyword stands, each hit
+expressions over that form.  A rule runs only where one of its keywords stands, each hit
 is an interval of words, and a hit inside an interval found by a rule of the
 same or a higher priority is dropped, so "gnu general public license version 3"
 is not also reported as some public license.
@@ -59,22 +59,21 @@ NAMES = {
     "cc-by-nc-nd": "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( [1-4] [05])?",
 }
 
-# Ways of stating a license: expression with its name in place of {}, priority, confidence, and a word that it needs.
+UNDER = (" licensed under ", " released under ", " distributed under ", " available under ", " published under ")
+
+# Ways of stating a license: expression with its name in place of {}, priority, confidence, and words of which it needs one.
 STATEMENTS = [
-    (r"spdx license identifier {}", 4, 1.0, "spdx license"),
-    (r"(this|the) [a-z]+ (is|are) (licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.95, " under "),
-    (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.9, " under "),
-    (r"subject to (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.85, "subject to "),
-    (r"licen[cs]e {}", 2, 0.7, " licen"),
-    (r"{} licen[cs]e", 2, 0.7, " licen"),
+    (r"spdx license identifier {}", 4, 1.0, (" spdx license ",)),
+    (r"(this|the) [a-z]+ (is|are) (licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.95, UNDER),
+    (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.9, UNDER),
+    (r"subject to (the )?(terms of (the )?)?{}( licen[cs]e)?", 3, 0.85, (" subject to ",)),
+    (r"licen[cs]e {}", 2, 0.7, (" licen",)),
+    (r"{} licen[cs]e", 2, 0.7, (" licen",)),
 ]
 
 # Phrases that are always reported, whatever stands around them.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Texts without any of these hold no license statement.
-KEYWORDS = (" licen", " cc by", "spdx license", " under the terms", "subject to ")
-
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -83,25 +82,31 @@ class Rule(NamedTuple):
     label: str
     priority: int
     confidence: float
-    keyword: str
+    needs: tuple[str, ...]
     phrase: bool
 
 
 def rules() -> list[Rule]:
     """All rules in order; of two hits on the same words the earlier rule's stays."""
-    found = [Rule(f" {p}(?= )", label, 5, 0.9, f" {p} ", True) for p, label in PHRASES.items()]
-    for pattern, priority, confidence, keyword in STATEMENTS:
-        found += [Rule(f" {pattern.format(name)}(?= )", label, priority, confidence, keyword, False) for label, name in NAMES.items()]
+    found = [Rule(f" {p}(?= )", label, 5, 0.9, (f" {p} ",), True) for p, label in PHRASES.items()]
+    for pattern, priority, confidence, keywords in STATEMENTS:
+        found += [Rule(f" {pattern.format(name)}(?= )", label, priority, confidence, keywords, False) for label, name in NAMES.items()]
     return found
 
 
+def gate_keywords() -> list[str]:
+    """The rules' keywords without those that hold another one: a text with none of them holds no statement."""
+    every = {k for r in rules() for k in r.needs}
+    return sorted(k for k in every if not any(other in k for other in every - {k}))
+
+
 def _literal(own: list[Rule]) -> Column:
-    return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in r._asdict().items()], F.lit(i).alias("number")) for i, r in enumerate(own)])
+    return F.array(*[F.struct(*[F.lit(list(v) if k == "needs" else v).alias(k) for k, v in r._asdict().items()], F.lit(i).alias("number")) for i, r in enumerate(own)])
 
 
 # Each rule's hits as intervals of words.  What lies between hits is split off by the same expression; a word has one space before it.
 HITS = """
-transform(filter(rules, r -> contains(words, r.keyword)), r -> aggregate(
+transform(filter(rules, r -> exists(r.needs, k -> contains(words, k))), r -> aggregate(
   zip_with(split(words, r.pattern, -1), regexp_extract_all(words, r.pattern, 0), (gap, hit) -> struct(gap, hit)),
   struct(0 as at, cast(array() as array<struct<start:int,stop:int,label:string,priority:int,confidence:double,phrase:boolean,number:int>>) as hits),
   (s, x) -> struct(
@@ -142,7 +147,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.drop("n_words", "licenses")
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, " ")), F.lit(" "))
     gate = F.lit(False)
-    for keyword in KEYWORDS:
+    for keyword in gate_keywords():
         gate = gate | F.contains(F.col("_words"), F.lit(keyword))
     none = F.expr("cast(array() as array<struct<start:int,stop:int,label:string,priority:int,confidence:double,phrase:boolean,number:int>>)")
     stated = docs.withColumn("_words", words)

@@ -29,6 +29,17 @@ def test_the_wider_statement_stays(spark):
     assert find_licenses(docs.limit(0)).collect() == []
 
 
+def test_each_statement_form_alone(spark):
+    # Made-up statements, each the only one in its text.
+    texts = {
+        "SPDX-License-Identifier: ISC": "isc", "The code is released under GPL v3.": "gpl-3", "These files, licensed under MPL 2.0": "mpl-2",
+        "released under the GPL v3": "gpl-3", "distributed under GPL version 2": "gpl-2", "available under the terms of the MPL 2.0": "mpl-2",
+        "published under CC0": "cc0", "subject to EPL 2.0": "epl-2", "Licence: CC0": "cc0", "the ISC licence": "isc",
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [h.label for h in r.licenses] for r in got} == {t: [label] for t, label in texts.items()}
+
+
 def test_phrases_in_all_documents(spark, medium_tables):
     got = {r.doc_id: r for r in license_statements(spark, medium_tables).collect()}
     docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
