@@ -68,7 +68,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a model of those outside fold 1."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = ngram_model.score_texts(docs, docs.where(fold() != 1))
+    scored = ngram_model.score_texts(docs, fold() != 1)
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

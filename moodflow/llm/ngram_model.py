@@ -1,51 +1,43 @@
 """An n-gram language model of a corpus, and the probability that it gives to texts.
 
-Words are counted exactly over the whole corpus.  Runs of two and three words
-enter the model if they make up at least a fixed share of the corpus, so there
-are at most one over that share of them, however large it grows.  They lie in a
-trie whose levels are flat arrays in one memory-mapped file: ascending numbers
-in Elias-Fano form and probabilities in steps of a thousandth of a decade.
+Words and all runs of two and three words are counted exactly over the whole
+corpus, however rare they are.  The runs are dealt out by a hash of their context
+(the words before the last one), so a part of the model holds all that ever
+followed a context.  Texts are taken in chunks: a chunk asks each part once for
+the distinct runs that it has there, and the answers meet the chunk's texts again.
 
 A run's probability mixes its own discounted frequency with that of the run
-without its first word, down to the single word; what the discount and the left
-out runs free is the weight of the shorter run.  So a text's score is a sum over
-its tokens of logarithms, in which only a rare word's count is missing in the
-task that reads the text.  Rare words are joined with their counts, and, being
-rare, none of them makes a hot key.
+without its first word, down to the single word; what the discount frees is the
+weight of the shorter run.
 """
 
 from __future__ import annotations
 
-import io
-import tempfile
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.elias_fano import EliasFano, find, get, pack
 from moodflow.llm.packed import PACKET, deal, summed
 from moodflow.llm.stored import shards, stored
 from moodflow.llm.words import find_words, hash_words, mix, slices
 
-# Least share of all tokens that a word must have to be looked up in the model file, and a run to be in it.
-LEAST_WORD = 1e-6
-LEAST_RUN = 1e-5
-
 # Taken off the count of each run.
 DISCOUNT = 0.5
 
-# Runs counted in a task before they are dealt out.
+# Words counted in a task before they are dealt out, and words of a chunk of texts.
 HELD = 4 << 20
+CHUNK = 1 << 20
 
 END = mix(np.array([1], np.uint64))[0]
 
-WORD_BITS = 20
-STEPS = 1000  # steps of a decade
+# A chunk's texts travel under a part of their own, below 0; where no text is to be scored there is no chunk to answer.
+MESSAGE = "part long, chunk long, contexts binary, words binary, numbers binary, texts binary"
+NAMES = [field.split()[0] for field in MESSAGE.split(", ")]
 
 
 class Totals(NamedTuple):
@@ -81,193 +73,174 @@ def _counted(held: list[np.ndarray], parts: int) -> pa.RecordBatch:
     return deal(keys[starts], np.diff(np.r_[starts, len(keys)]).astype(np.int32), parts)
 
 
-def word_ids(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash among the ascending ``words``, or -1."""
-    if not len(words):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at, -1)
-
-
-def runs(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the ids of the one and the two tokens before it in its text, or -1."""
-    one = np.r_[-1, ids[:-1]][: len(ids)]
-    two = np.r_[-1, -1, ids[:-2]][: len(ids)]
-    starts = first[:-1]
-    one[starts] = -1
-    two[starts] = -1
-    second = starts + 1
-    two[second[second < first[1:]]] = -1
-    return one, two
-
-
-def _count_runs(batches: Iterator[pa.RecordBatch], words: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
-    for batch in batches:
-        for rows in slices(batch, "text"):
-            hashes, first = token_hashes(rows.column("text"))
-            ids = word_ids(words, hashes)
-            one, two = runs(ids, first)
-            pair = (ids >= 0) & (one >= 0)
-            keys = (one << WORD_BITS) + ids
-            triple = pair & (two >= 0)
-            held.append(np.r_[keys[pair], (1 << 62) + (two[triple] << 2 * WORD_BITS) + keys[triple]].astype(np.uint64))
-            if sum(map(len, held)) > HELD:
-                yield _counted(held, parts)
-                held = []
-    if held:
-        yield _counted(held, parts)
+def word_probability(counts: np.ndarray, totals: Totals) -> np.ndarray:
+    """A word's probability by its count; all words that never occurred share one part."""
+    free = totals.discount * totals.distinct / totals.tokens
+    return np.maximum(counts - totals.discount, 0) / totals.tokens + free / (totals.distinct + 1)
 
 
-def quantised(p: np.ndarray) -> np.ndarray:
-    return np.minimum(np.round(-np.log10(np.maximum(p, 1e-60)) * STEPS), 65535).astype(np.uint16)
+def base_log(counts: np.ndarray, totals: Totals) -> np.ndarray:
+    """Logarithm of a word's frequency with half a count added to every word and to the unknown one."""
+    return np.log10((counts + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
 
 
-def build(words: np.ndarray, counts: np.ndarray, keys: np.ndarray, times: np.ndarray, totals: Totals) -> dict[str, np.ndarray]:
-    """The levels of the trie, from the frequent words and the packed frequent runs with their counts.
+class Runs(NamedTuple):
+    """The distinct runs of some texts by part, context and last word, and where each token's runs stand among them."""
 
-    A pair is a first word's place and a second word; a triple is a pair and, for
-    its last word, the place among the second word's own successors: few bits,
-    as no triple's last two words are missing among the pairs.
-    """
-    single = word_probability(counts, totals)
-    order = np.argsort(keys)
-    keys, times = keys[order], times[order]
-    triple = keys >> 62 == 1
-    pairs, pair_times = keys[~triple], times[~triple]
-    triples, triple_times = keys[triple] & ((1 << 62) - 1), times[triple]
-    first, second = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
-    part = (pair_times - DISCOUNT) / counts[first]
-    word_rest = np.maximum(1 - np.bincount(first, part, len(words)), 1e-6)
-    pair_p = part + word_rest[first] * single[second]
-
-    context = np.searchsorted(pairs, triples >> WORD_BITS)
-    tail = np.searchsorted(pairs, triples & ((1 << 2 * WORD_BITS) - 1))
-    part = (triple_times - DISCOUNT) / pair_times[context] if len(triples) else np.zeros(0)
-    pair_rest = np.maximum(1 - np.bincount(context, part, len(pairs)), 1e-6)
-    successors = np.searchsorted(first, np.arange(len(words) + 1))
-    base = np.r_[0, np.cumsum(successors[second + 1] - successors[second])]
-    relative = base[context] + tail - successors[second[context]]
-    levels = {
-        "words": words, "counts": counts,
-        "word_rest": quantised(word_rest), "pair_p": quantised(pair_p), "pair_rest": quantised(pair_rest),
-        "triple_p": quantised(part + pair_rest[context] * pair_p[tail]),
-    }
-    for name, values in {"pairs": pairs, "successors": successors, "base": base, "triples": relative}.items():
-        levels |= {f"{name}_{k}": v for k, v in pack(values)._asdict().items()}
-    return levels
+    contexts: np.ndarray
+    words: np.ndarray
+    times: np.ndarray
+    part: np.ndarray
+    at: list[np.ndarray]  # for one, two and three words
+    tokens: list[np.ndarray]  # the tokens that end such a run
 
 
-def word_probability(counts: np.ndarray, totals: Totals) -> np.ndarray:
-    """A word's probability by its count; all words that never occurred share one part."""
-    free = totals.discount * totals.distinct / totals.tokens
-    return np.maximum(counts - totals.discount, 0) / totals.tokens + free / (totals.distinct + 1)
+def find_runs(hashes: np.ndarray, first: np.ndarray, parts: int) -> Runs:
+    """Runs of one, two and three words within each text; a single word is its own context."""
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    tokens = [np.flatnonzero(place >= n) for n in range(3)]
+    one, two = mix(hashes + np.uint64(2)), mix(hashes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(3))
+    contexts = np.concatenate([hashes, one[tokens[1] - 1], mix(two[tokens[2] - 2] + hashes[tokens[2] - 1])])
+    last = (hashes >> np.uint64(32)).astype(np.uint32)
+    words = np.concatenate([np.zeros(len(hashes), np.uint32), last[tokens[1]], last[tokens[2]]])
+    order = np.lexsort((words, contexts))
+    c, w = contexts[order], words[order]
+    new = np.r_[True, (c[1:] != c[:-1]) | (w[1:] != w[:-1])][: len(c)]
+    starts = np.flatnonzero(new)
+    at = np.empty(len(c), np.int64)
+    at[order] = np.cumsum(new) - 1
+    ends = np.cumsum([len(t) for t in tokens])
+    part = ((c[starts] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    return Runs(c[starts], w[starts], np.diff(np.r_[starts, len(c)]), part, np.split(at, ends[:-1]), tokens)
 
 
-def to_bytes(levels: dict[str, np.ndarray]) -> bytes:
-    """All levels one after another, each as an array file."""
-    out = io.BytesIO()
-    for name in sorted(levels):
-        np.lib.format.write_array(out, levels[name])
-        out.write(bytes(-out.tell() % 64))
-    return ("\n".join(sorted(levels)) + "\n\n").encode() + out.getvalue()
-
-
-def mapped(data: bytes) -> dict[str, np.ndarray]:
-    """The levels as views of a memory-mapped file that goes with the process."""
-    names, _, _ = data.partition(b"\n\n")
-    levels = {}
-    with tempfile.TemporaryFile() as file:
-        file.write(data[len(names) + 2 :])
-        file.flush()
-        whole = np.memmap(file, np.uint8, "r")
-        file.seek(0)
-        for name in names.decode().split("\n"):
-            np.lib.format.read_magic(file)
-            shape, _, kind = np.lib.format.read_array_header_1_0(file)
-            at, size = file.tell(), shape[0] * kind.itemsize
-            levels[name] = whole[at : at + size].view(kind)
-            file.seek(at + size + -(at + size) % 64)
-    return levels
-
-
-class Scorer:
-    """Looks up the trie for whole arrays of tokens."""
-
-    def __init__(self, levels: dict[str, np.ndarray], totals: Totals) -> None:
-        self.levels, self.totals = levels, totals
-        self.parts = {n: EliasFano(*[levels[f"{n}_{k}"] for k in EliasFano._fields]) for n in ("pairs", "successors", "base", "triples")}
-        self.single = np.log10(word_probability(np.asarray(levels["counts"]), totals))
-
-    def __call__(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each token's logarithm; for a rare word (-1) all of it but the word's own probability."""
-        levels = self.levels
-        one, two = runs(ids, first)
-        found = np.where(ids >= 0, self.single[np.maximum(ids, 0)] if len(self.single) else 0.0, 0.0)
-        has_one = np.flatnonzero(one >= 0)
-        found[has_one] -= levels["word_rest"][one[has_one]] / STEPS
-        both = has_one[ids[has_one] >= 0]
-        pair = np.full(len(ids), -1)
-        pair[both] = find(self.parts["pairs"], (one[both] << WORD_BITS) + ids[both])
-        hit = np.flatnonzero(pair >= 0)
-        found[hit] = levels["pair_p"][pair[hit]] / -float(STEPS)
-        # The pair before a token is the context of a triple.
-        context = np.r_[-1, pair[:-1]][: len(ids)]
-        context[first[:-1]] = -1
-        within = np.flatnonzero(context >= 0)
-        found[within] -= levels["pair_rest"][context[within]] / STEPS
-        full = within[pair[within] >= 0]
-        place = get(self.parts["base"], context[full]) + pair[full] - get(self.parts["successors"], one[full])
-        triple = find(self.parts["triples"], place)
-        hit = triple >= 0
-        found[full[hit]] = levels["triple_p"][triple[hit]] / -float(STEPS)
-        return found
+def to_planes(numbers: np.ndarray) -> bytes:
+    """The numbers' bytes, those of the same weight side by side, which compress well."""
+    return np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-@cache
-def _scorer(data, totals: Totals) -> Scorer:
-    return Scorer(mapped(data.value), totals)
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
 
 
-def base_log(counts: np.ndarray, totals: Totals) -> np.ndarray:
-    """Logarithm of a word's frequency with half a count added to every word and to the unknown one."""
-    return np.log10((counts + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
+def _messages(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], NAMES)
 
 
-def _score(batches: Iterator[pa.RecordBatch], data, totals: Totals) -> Iterator[pa.RecordBatch]:
-    scorer = _scorer(data, totals)
-    words, counts = scorer.levels["words"], scorer.levels["counts"]
-    base = np.r_[base_log(np.asarray(counts), totals), 0.0]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
     for batch in batches:
         for rows in slices(batch, "text"):
-            hashes, first = token_hashes(rows.column("text"))
-            ids = word_ids(words, hashes)
-            row = np.repeat(np.arange(rows.num_rows), np.diff(first))
-            rare = np.flatnonzero(ids < 0)
-            order = rare[np.lexsort((hashes[rare], row[rare]))]
-            key, owner = hashes[order], row[order]
-            new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])][: len(key)])
-            own = rows.column("_row").to_numpy()
-            none = np.zeros(len(new))
-            n = rows.num_rows
-            # A row for each text, under a key that spreads them evenly, and one for each rare word in it.
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.r_[own, own[owner[new]]]),
-                    pa.array(np.r_[mix(own.astype(np.uint64)).view(np.int64), key[new].view(np.int64)]),
-                    pa.array(np.r_[np.zeros(n, np.int64), np.diff(np.r_[new, len(key)])]),
-                    pa.array(np.r_[np.diff(first), none.astype(np.int64)]),
-                    pa.array(np.r_[np.bincount(row, ids >= 0, n).astype(np.int64), none.astype(np.int64)]),
-                    pa.array(np.r_[np.bincount(row, base[ids], n), none]),
-                    pa.array(np.r_[np.bincount(row, scorer(ids, first), n), none]),
-                    pa.concat_arrays([rows.column("doc_id").cast(pa.int64()), pa.nulls(len(new), pa.int64())]),
-                ],
-                ["_row", "word", "times", "n_tokens", "n_known", "base_score", "score", "doc_id"],
-            )
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score all ``docs`` (doc_id, text) by a model of the ``training`` texts.
+            held.append(rows)
+            size += len(find_words(rows.column("text")).start) + rows.num_rows
+            if size >= CHUNK:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return token_hashes(pa.concat_arrays([c.cast(pa.large_string()) for c in rows.column("text").chunks]))
+
+
+def _send(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct runs, with their counts in training texts, for the parts that hold their contexts; and its texts."""
+    for rows in _chunks(batches):
+        hashes, first = _tokens(rows)
+        runs = find_runs(hashes, first, parts)
+        trains = np.repeat(rows.column("trains").to_numpy(), np.diff(first))
+        times = sum(np.bincount(at[trains[tokens]], minlength=len(runs.words)) for at, tokens in zip(runs.at, runs.tokens))
+        asks = pc.any(rows.column("asked")).as_py()
+        chunk = rows.column("_row")[0].as_py() if asks else None
+        present, starts = np.unique(runs.part, return_index=True)
+        for part, a, b in zip(present.tolist(), starts, np.r_[starts[1:], len(runs.part)]):
+            steps = np.diff(runs.contexts[a:b], prepend=np.uint64(0))
+            yield _messages([(part, chunk, to_planes(steps), runs.words[a:b].tobytes(), to_planes(times[a:b]), None)])
+        if asks:
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows.schema) as stream:
+                stream.write_table(rows)
+            yield _messages([(-1 - chunk, chunk, None, None, None, out.getvalue().to_pybytes())])
+
+
+class Part:
+    """All counted runs of some contexts."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, times: np.ndarray) -> None:
+        self.contexts, at = np.unique(contexts, return_inverse=True)
+        keys = (at.astype(np.uint64) << np.uint64(32)) + words
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        self.keys = keys[starts]
+        self.times = np.add.reduceat(times[order].astype(np.int64), starts) if len(keys) else np.zeros(0, np.int64)
+        owner = (self.keys >> np.uint64(32)).astype(np.int64)
+        self.followers = np.bincount(owner, minlength=len(self.contexts))
+        bounds = np.searchsorted(owner, np.arange(len(self.contexts) + 1))
+        self.totals = np.diff(np.r_[0, np.cumsum(self.times)][bounds])
+
+    def __call__(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each run how often it occurs, how often its context does, and how many words follow that."""
+        found = np.zeros((3, len(contexts)), np.int64)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+            known = self.contexts[at] == contexts
+            keys = (at.astype(np.uint64) << np.uint64(32)) + words
+            run = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found[0] = np.where(known & (self.keys[run] == keys), self.times[run], 0)
+            found[1], found[2] = np.where(known, self.totals[at], 0), np.where(known, self.followers[at], 0)
+        return found
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """The questions of a part with their numbers; a chunk's texts pass through."""
+    if rows.column("part")[0].as_py() < 0:
+        return rows
+    contexts = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in rows.column("contexts").to_pylist()]
+    words = [np.frombuffer(x, np.uint32) for x in rows.column("words").to_pylist()]
+    times = np.concatenate([from_planes(x, np.int64) for x in rows.column("numbers").to_pylist()])
+    seen = times > 0
+    part = Part(np.concatenate(contexts)[seen], np.concatenate(words)[seen], times[seen])
+    own = rows.column("part")[0].as_py()
+    answers = [
+        (own, chunk, None, None, to_planes(part(c, w)), None)
+        for chunk, c, w in zip(rows.column("chunk").to_pylist(), contexts, words) if chunk is not None
+    ]
+    return pa.Table.from_batches([_messages(answers)])
+
+
+def token_logs(runs: Runs, numbers: np.ndarray, totals: Totals) -> np.ndarray:
+    """Each token's logarithm, given the numbers of all distinct runs."""
+    p = word_probability(numbers[0][runs.at[0]], totals)
+    for at, tokens in zip(runs.at[1:], runs.tokens[1:]):
+        times, context, followers = numbers[:, at]
+        mixed = (np.maximum(times - DISCOUNT, 0) + DISCOUNT * followers * p[tokens]) / np.maximum(context, 1)
+        p[tokens] = np.where(context > 0, mixed, p[tokens])
+    return np.log10(np.maximum(p, 1e-60))
+
+
+def _score(rows: pa.Table, parts: int, totals: Totals) -> pa.Table:
+    """The scores of a chunk's texts from the answers of all parts."""
+    rows = rows.sort_by("part")
+    texts = pa.ipc.open_stream(rows.column("texts")[0].as_py()).read_all()
+    hashes, first = _tokens(texts)
+    runs = find_runs(hashes, first, parts)
+    numbers = np.concatenate([from_planes(x, np.int64).reshape(3, -1) for x in rows.column("numbers").to_pylist()[1:]], axis=1)
+    n, row = texts.num_rows, np.repeat(np.arange(texts.num_rows), np.diff(first))
+    times = numbers[0][runs.at[0]]
+    return pa.table({
+        "doc_id": texts.column("doc_id"),
+        "n_tokens": np.diff(first).astype(np.int64),
+        "n_known": np.bincount(row, times > 0, n).astype(np.int64),
+        "base_score": np.bincount(row, base_log(times, totals), n),
+        "score": np.bincount(row, token_logs(runs, numbers, totals), n),
+    }).filter(texts.column("asked"))
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
+    """Score all ``docs`` (doc_id, text) by a model of the ``training`` texts, or of those ``docs`` for which it holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (by word frequencies alone) and score, as
@@ -275,54 +248,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Repeated rows are scored each.  Without any training text, all words are unknown.
     """
     parts = shards(docs)
-    spark = docs.sparkSession
+    own = isinstance(training, Column)
+    trains = F.coalesce(training, F.lit(False)) if own else F.lit(False)
+    text = F.col("text").cast("string").alias("text")
+    row = F.monotonically_increasing_id().alias("_row")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, trains.alias("trains"), F.lit(True).alias("asked"), row)
+    if not own:
+        texts = texts.union(training.select(F.lit(None).cast("long"), text, F.lit(True), F.lit(False), row))
     counts = stored(
-        training.select("text").mapInArrow(lambda b: _count(b, parts), PACKET).groupBy("part").applyInArrow(summed, "key long, n long"),
+        texts.where("trains").select("text").mapInArrow(lambda b: _count(b, parts), PACKET).groupBy("part").applyInArrow(summed, "key long, n long"),
         "word_counts",
     )
     seen = counts.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     once, twice = seen[2], seen[3]
     totals = Totals(max(seen[0] or 0, 1), seen[1], once / (once + 2 * twice) if once and twice else 0.5)
-    frequent = counts.where(F.col("n") >= LEAST_WORD * totals.tokens).toArrow()  # at most 1 / LEAST_WORD words
-    words = frequent.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, times = words[order], frequent.column("n").to_numpy()[order]
-
-    least = max(2, LEAST_RUN * totals.tokens)
-    common = np.where(times >= least)[0]
-    found = (
-        training.select("text").mapInArrow(lambda b, w=words[common]: _count_runs(b, w, parts), PACKET)
-        .groupBy("part").applyInArrow(summed, "key long, n long")
-        .where(F.col("n") >= least).toArrow()  # at most 2 / LEAST_RUN runs
-    )
-    keys, mask = found.column("key").to_numpy(), (1 << WORD_BITS) - 1
-    ids = [common[(keys >> s) & mask] if len(common) else keys for s in (2 * WORD_BITS, WORD_BITS, 0)]
-    triple = keys >> 62 == 1
-    keys = np.where(triple, (1 << 62) + (ids[0] << 2 * WORD_BITS), 0) + (ids[1] << WORD_BITS) + ids[2]
-    data = spark.sparkContext.broadcast(to_bytes(build(words, times, keys, found.column("n").to_numpy(), totals)))
-
-    scored = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("_row"))
-        .mapInArrow(
-            lambda b: _score(b, data, totals),
-            "_row long, word long, times long, n_tokens long, n_known long, base_score double, score double, doc_id long",
-        )
-    )
-    count = F.coalesce(F.when(F.col("times") > 0, F.col("n")), F.lit(0))
-    free = totals.discount * totals.distinct / totals.tokens / (totals.distinct + 1)
-    own = F.greatest(count - totals.discount, F.lit(0.0)) / totals.tokens + (free or 1e-12)
-    base = F.log10((count + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
-    rare = counts.where(F.col("n") < LEAST_WORD * totals.tokens).withColumnRenamed("key", "word")
     return (
-        scored.join(rare, "word", "left")
-        .groupBy("_row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.lit(totals.tokens if seen[0] else 0).cast("long").alias("train_tokens"),
-            F.sum(F.col("base_score") + F.col("times") * base).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * F.log10(own)).alias("score"),
+        texts.mapInArrow(lambda b: _send(b, parts), MESSAGE)
+        .groupBy("part").applyInArrow(_answer, MESSAGE)
+        .where("chunk is not null")
+        .groupBy("chunk").applyInArrow(
+            lambda rows: _score(rows, parts, totals), "doc_id long, n_tokens long, n_known long, base_score double, score double"
         )
-        .drop("_row")
+        .withColumn("train_tokens", F.lit(totals.tokens if seen[0] else 0).cast("long"))
+        .select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )

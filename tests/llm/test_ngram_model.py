@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodflow.llm import elias_fano
-from moodflow.llm.ngram_model import Scorer, Totals, build, mapped, score_texts, to_bytes
+from moodflow.llm.ngram_model import Part, Totals, find_runs, score_texts, token_logs
 
 
 @pytest.mark.parametrize("top", [1, 7, 1000, 10**12])
@@ -54,17 +55,26 @@ def test_next_words_add_up_to_one():
     ids[1:][ids[:-1] == 2] = 3  # a habit
     counts = np.bincount(ids, minlength=6)
     totals = Totals(5000, 6, 0.5)
-    pairs, triples = (ids[:-1] << 20) + ids[1:], (1 << 62) + (ids[:-2] << 40) + (ids[1:-1] << 20) + ids[2:]
-    keys, times = np.unique(np.r_[pairs, triples], return_counts=True)
-    keys, times = keys[times >= 40], times[times >= 40]
-    scorer = Scorer(mapped(to_bytes(build(np.arange(6, dtype=np.uint64), counts, keys, times, totals))), totals)
-    unseen = 0.5 * 6 / 5000 / 7
+    hashes = np.random.default_rng(4).integers(0, 1 << 63, 7).astype(np.uint64)
+    trained = find_runs(hashes[ids], np.array([0, 5000]), 1)
+    part = Part(trained.contexts, trained.words, trained.times)
+    assert (np.sort(part.times[np.isin(part.contexts, hashes)[(part.keys >> np.uint64(32)).astype(int)]]) == np.sort(counts)).all()
     for context in ([], [1], [2], [0, 1], [1, 2], [5, 4]):
-        asked = np.array([[*context, w] for w in range(-1, 6)])
-        first = np.arange(len(asked) + 1) * asked.shape[1]
-        logs = scorer(asked.reshape(-1), first).reshape(asked.shape)[:, -1]
-        logs[0] += math.log10(unseen)
-        assert abs((10**logs).sum() - 1) < 0.01
+        asked = np.array([[*context, w] for w in range(7)])  # the last word never occurred
+        runs = find_runs(hashes[asked.reshape(-1)], np.arange(len(asked) + 1) * asked.shape[1], 1)
+        logs = token_logs(runs, part(runs.contexts, runs.words), totals).reshape(asked.shape)[:, -1]
+        assert abs((10**logs).sum() - 1) < 1e-9
+
+
+def test_a_rare_run_counts_in_a_large_corpus(spark):
+    # Made-up texts: "w1 w2 w3" stands twice among 600,000 other words.
+    filler = " ".join(f"w{i * i % 997}" for i in range(60_000))
+    train = spark.createDataFrame([(filler,)] * 10 + [("w1 w2 w3",)] * 2, "text string")
+    docs = spark.createDataFrame([(1, "w1 w2 w3"), (2, "w3 w2 w1")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, train).collect()}
+    assert score[1] > score[2] + 2
+    own = score_texts(docs, F.col("doc_id") == 1).collect()
+    assert sorted(map(tuple, own)) == sorted(map(tuple, score_texts(docs, docs.where("doc_id = 1")).collect()))
 
 
 def test_no_rows_and_no_training(spark):
