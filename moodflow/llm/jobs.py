@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm import language, licenses, mixing, near_duplicates, ngram_model, packing, toxicity, vector_graph, warc
+from moodflow.llm import digest_index, language, licenses, mixing, near_duplicates, ngram_model, packing, toxicity, vector_graph, warc
+from moodflow.sources.storage import work_dir
 from moodflow.sources.tables import table_path
 
 # Times that a document may be chosen to bring a scarce group of the mixture up to its share.
@@ -143,3 +144,20 @@ def mixture(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that the mixture selects, without their texts."""
     return mixture(read(spark, tables_dir, "documents")).drop("text")
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays for its text: that with the largest id.
+
+    The documents come to a new index in two batches, the upper half of the ids
+    first, so what the index already holds is always the larger id.
+    """
+    digests = digest_index.text_digests(read(spark, tables_dir, "documents"))
+    index = digest_index.open_index(spark, work_dir(spark, "digest_index"))
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    upper = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
+    for batch in (upper, ~upper):
+        digest_index.add_digests(index, digests.where(batch))
+    return digest_index.look_up(index, digests).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
