@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm import digest_index, language, licenses, mixing, near_duplicates, ngram_model, packing, toxicity, vector_graph, warc
+from moodflow.llm import digest_index, language, licenses, mixing, near_duplicates, ngram_model, packing, periodic_runs, toxicity, vector_graph, warc
 from moodflow.sources.storage import work_dir
 from moodflow.sources.tables import table_path
 
@@ -161,3 +161,24 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digest_index.look_up(index, digests).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document: its runs, the one with the most periods, and checksums of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+
+    def stronger(a: Column, b: Column) -> Column:
+        """The run with more periods, compared without rounding; the earlier one if equal."""
+        return F.when(a.isNull() | (b.length * a.period > a.length * b.period), b).otherwise(a)
+
+    run = found.schema["runs"].dataType.elementType.simpleString()
+    best = F.reduce("runs", F.lit(None).cast(run), stronger)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.select("*", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

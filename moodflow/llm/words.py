@@ -18,6 +18,7 @@ SLICE_BYTES = 4 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 # True for the bytes that end a word.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -27,7 +28,7 @@ _FIRST_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 
 
 class Words(NamedTuple):
-    """``text`` holds the lower-cased bytes; word i is text[start[i]:end[i]]; row r has words first[r]:first[r + 1]."""
+    """``text`` holds the bytes, lower-cased by default; word i is text[start[i]:end[i]]; row r has words first[r]:first[r + 1]."""
 
     text: np.ndarray
     start: np.ndarray
@@ -69,10 +70,10 @@ def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterato
         at = upto
 
 
-def find_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Maximal runs of bytes that are no separators, in lower-cased texts."""
+def find_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, letters: np.ndarray = LOWER) -> Words:
+    """Maximal runs of bytes that are no separators; ``letters`` says which byte takes the place of each."""
     raw, offsets = byte_view(column)
-    text = LOWER[raw]
+    text = letters[raw]
     inside = ~separators[text]
     after = np.zeros(len(text) + 1, bool)
     after[1:] = inside
