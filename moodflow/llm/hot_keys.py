@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 HOT_PART = 1000
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str, total: int) -> DataFrame:
     """The ``rows`` that have a group, with its columns.
 
     ``groups`` has one row for each key, with the number of its rows in ``size``;

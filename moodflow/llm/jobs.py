@@ -6,12 +6,26 @@ returns its result as a compact table keyed by the row's own id.
 
 from __future__ import annotations
 
+import hashlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm import digest_index, language, licenses, mixing, near_duplicates, ngram_model, packing, periodic_runs, toxicity, vector_graph, warc
+from moodflow.llm import (
+    digest_index,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    ngram_model,
+    packing,
+    periodic_runs,
+    prefix_trie,
+    toxicity,
+    vector_graph,
+    warc,
+)
 from moodflow.sources.storage import work_dir
 from moodflow.sources.tables import table_path
 
@@ -182,3 +196,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations share: every node of their trie, with a checksum of those that end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    digests = prefix_trie.member_digests(trie.ends).withColumnRenamed("node_conv_id", "conv_id")
+    return trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").join(digests, ["conv_id", "depth"], "left").fillna(
+        hashlib.sha256(b"").hexdigest(), ["ends_sha256"]
+    )
