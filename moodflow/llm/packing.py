@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodflow.llm.stored import stored
 from moodflow.llm.tokens import encode
 from moodflow.llm.words import slices
 
@@ -28,7 +29,13 @@ END_OF_TEXT = 0
 LEAST_PIECE = 256
 
 # Bytes of text in a lane, about; a longer document makes its lane longer.
-LANE_BYTES = 8 << 20
+LANE_BYTES = 4 << 20
+
+# Bytes of text whose token ids are found in one go.
+ENCODED_BYTES = 2 << 20
+
+# Lanes whose sizes are summed together where one sum over all lanes is needed.
+LANE_BLOCK = 1000
 
 # For turning a lane's bytes into tokens where deficits pass between lanes.
 BYTES_PER_TOKEN = 3
@@ -73,11 +80,10 @@ def _pack_lane(rows: pa.Table, path: str) -> pa.Table:
     """Pack the documents of a lane; rows with a share describe its sources."""
     described = rows.column("share").is_valid()
     docs, sources = rows.filter(pc.invert(described)), rows.filter(described)
-    names = sources.column("source").to_pylist()
-    code = {name: i for i, name in enumerate(names)}
+    code = {name: i for i, name in enumerate(sources.column("source").to_pylist())}
     ids, counts = [], []
     for batch in docs.combine_chunks().to_batches():
-        for part in slices(batch, "text", LANE_BYTES):
+        for part in slices(batch, "text", ENCODED_BYTES):
             found, offsets = encode(part.column("text"), path)
             counts.append(np.diff(offsets) + 1)
             ids.append(np.insert(found, offsets[1:], END_OF_TEXT))
@@ -104,6 +110,29 @@ def _pack_lane(rows: pa.Table, path: str) -> pa.Table:
     )
 
 
+def lane_sources(held: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """(lane, source, share, owed) of ``held`` (lane, source, bytes): what each lane needs to know of its sources.
+
+    ``owed`` is what all lanes before, with or without the source, were to give to it and did not.
+    """
+    if weights is None:
+        total = held.agg(F.sum("bytes")).first()[0] or 1
+        share = F.sum("bytes").over(Window.partitionBy("source")) / F.lit(float(total))
+    else:
+        whole = sum(weights.values())
+        share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k, v in weights.items() for x in (k, v / whole)]), F.col("source")), F.lit(0.0))
+    earlier = (Window.unboundedPreceding, -1)
+    lanes = held.groupBy("lane").agg(F.sum("bytes").alias("bytes")).withColumn("block", F.floor(F.col("lane") / LANE_BLOCK))
+    blocks = lanes.groupBy("block").agg(F.sum("bytes").alias("bytes")).select(
+        "block", F.coalesce(F.sum("bytes").over(Window.orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("block_before")
+    )
+    inside = F.coalesce(F.sum("bytes").over(Window.partitionBy("block").orderBy("lane").rowsBetween(*earlier)), F.lit(0))
+    before = lanes.withColumn("inside", inside).join(blocks, "block").select("lane", (F.col("block_before") + F.col("inside")).alias("before"))
+    given = F.coalesce(F.sum("bytes").over(Window.partitionBy("source").orderBy("lane").rowsBetween(*earlier)), F.lit(0))
+    known = held.select("lane", "source", share.alias("share"), given.alias("given")).join(before, "lane")
+    return known.select("lane", "source", "share", ((F.col("share") * F.col("before") - F.col("given")) / BYTES_PER_TOKEN).alias("owed"))
+
+
 def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: dict[str, float] | None = None) -> DataFrame:
     """Pack all ``docs`` (doc_id, text, source); one row for each piece, with its ids as little-endian 32-bit numbers.
 
@@ -112,7 +141,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: dict[str,
     corpus.  The tokenizer file defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
     A document is its token ids and an end mark.  Null and empty texts are the
     end mark alone; a null source is a source of its own; repeated rows are
-    packed as often as they occur.
+    packed as often as they occur, each in a lane of its own choice.  Rows are
+    dealt out by their place in the input, so ``docs`` should be a stored table,
+    which has the same places whenever it is read again.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = docs.select(
@@ -121,23 +152,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, weights: dict[str,
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
     )
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    lanes = total // LANE_BYTES + 1
-    docs = docs.withColumn("lane", F.pmod(F.xxhash64("doc_id", "source"), F.lit(lanes)))
-
-    held = docs.groupBy("lane", "source").agg(F.sum(size).alias("bytes"))
-    if weights is None:
-        share = F.sum("bytes").over(Window.partitionBy("source")) / F.lit(float(total or 1))
-    else:
-        whole = sum(weights.values())
-        share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k, v in weights.items() for x in (k, v / whole)]), F.col("source")), F.lit(0.0))
-    before = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    sources = (
-        held.withColumn("lane_bytes", F.sum("bytes").over(Window.partitionBy("lane")))
-        .withColumn("share", share)
-        .withColumn("owed", F.coalesce(F.sum(F.col("share") * F.col("lane_bytes") - F.col("bytes")).over(before), F.lit(0.0)) / BYTES_PER_TOKEN)
-        .select("lane", "source", "share", "owed")
-    )
+    lanes = (docs.agg(F.sum(size)).first()[0] or 0) // LANE_BYTES + 1
+    docs = docs.withColumn("lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lanes)))
+    sources = lane_sources(stored(docs.groupBy("lane", "source").agg(F.sum(size).alias("bytes")), "lanes"), weights)
     # A lane's sources come to its task as rows among the documents.
     rows = docs.withColumns({"share": F.lit(None).cast("double"), "owed": F.lit(None).cast("double")})
     return rows.unionByName(sources, allowMissingColumns=True).groupBy("lane").applyInArrow(lambda lane: _pack_lane(lane, path), PIECE)

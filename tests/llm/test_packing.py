@@ -8,7 +8,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from moodflow.llm.packing import fill, pack
+from moodflow.llm import packing
+from moodflow.llm.packing import fill, lane_sources, pack
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -53,6 +54,29 @@ def test_sequences_keep_the_target_mixture():
     assert pieces[:, 2].sum() == tokens.sum()
 
 
+def test_a_lane_starts_with_what_all_lanes_before_owe(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_BLOCK", 3)
+    rng = np.random.default_rng(2)
+    held = {(lane, s): int(rng.integers(1, 1000)) for lane in range(20) for s in "abc" if s != "c" or lane in (4, 17)}
+    rows = spark.createDataFrame([(*k, v) for k, v in held.items()], "lane long, source string, bytes long")
+    total = sum(held.values())
+    found = {(r.lane, r.source): r for r in lane_sources(rows).collect()}
+    assert found.keys() == held.keys()
+    for (lane, source), r in found.items():
+        share = sum(v for (_, s), v in held.items() if s == source) / total
+        before = sum(v for (n, _), v in held.items() if n < lane)
+        given = sum(v for (n, s), v in held.items() if n < lane and s == source)
+        assert abs(r.share - share) < 1e-9 and abs(r.owed - (share * before - given) / packing.BYTES_PER_TOKEN) < 1e-6
+
+
+def test_repeats_of_a_document_go_to_many_lanes(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_BYTES", 10_000)
+    docs = spark.createDataFrame([(1, "word " * 200, "s")] * 160, "doc_id long, text string, source string")
+    pieces = pack(docs, TOKENIZER).collect()
+    lanes = {r.sequence_id >> 32 for r in pieces}
+    assert len(lanes) > 10 and sum(r.length for r in pieces) == 160 * pieces[0].doc_tokens
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert pack(docs, TOKENIZER).collect() == []
