@@ -28,12 +28,11 @@ _CLASS[ord("a") : ord("z") + 1] = np.arange(1, 27)
 
 
 @cache
-def run_vectors() -> np.ndarray:
-    """The vector of every run of three letters."""
+def letter_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The vector of every two letters that begin a run, and that of the letter that ends it."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, DIMENSIONS)
-    return (pairs[:, None] * letters[None]).reshape(-1, DIMENSIONS)
+    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), letters
 
 
 def text_vectors(column: pa.Array) -> np.ndarray:
@@ -41,15 +40,16 @@ def text_vectors(column: pa.Array) -> np.ndarray:
     raw, offsets = byte_view(column)
     letters = _CLASS[LOWER[raw]]
     found = np.zeros((len(column), DIMENSIONS), np.float32)
-    table = run_vectors()
+    pairs, last = letter_vectors()
     for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
         own = np.zeros(b - a + 2, np.int32)
         own[1:-1] = letters[a:b]
         runs = (own[:-2] * LETTERS + own[1:-1]) * LETTERS + own[2:]
         runs, times = np.unique(runs[runs > 0], return_counts=True)
         if len(runs):
-            for at in range(0, len(runs), 8192):
-                found[row] += times[at : at + 8192].astype(np.float32) @ table[runs[at : at + 8192]].astype(np.float32)
+            for at in range(0, len(runs), 4096):
+                some = runs[at : at + 4096]
+                found[row] += times[at : at + 4096].astype(np.float32) @ (pairs[some // LETTERS] * last[some % LETTERS]).astype(np.float32)
             found[row] /= max(np.linalg.norm(found[row]), 1e-9)
     return found
 
