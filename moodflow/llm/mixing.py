@@ -62,13 +62,13 @@ def mix(
     select as a part of those there are; None selects as many as it takes for the
     top group that is largest for its weight to give all its tokens once.  Null groups are groups of their own;
     null and empty texts count as one word.  Repeated rows are chosen together.
+    All other columns are passed on, but for one named ``epoch``.
     """
     weights = weights or [F.lit(1.0)] * len(levels)
     names = [f"_level{i}" for i in range(len(levels))]
     place = [F.coalesce(c.cast("string"), F.lit("\0")).alias(n) for n, c in zip(names, levels.values())]
-    own = docs.columns
-    placed = docs.select("*", *place)
-    sizes = stored(placed.select("doc_id", *names, word_count("text").alias("tokens")), "document_sizes")
+    placed = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "epoch"]).alias("row"), *place)
+    sizes = stored(placed.select("row.doc_id", *names, word_count("row.text").alias("tokens")), "document_sizes")
 
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = None
@@ -85,16 +85,15 @@ def mix(
         budgets = share_out(nodes, names[:i]).select(*path, "tokens", "budget")
         if i < len(weights) - 1:
             budgets = budgets.drop("tokens")
-    plan = stored(
-        budgets.select(*names, F.floor(F.col("budget") / F.col("tokens")).alias("full"), (F.col("budget") % F.col("tokens")).alias("rest")),
-        "leaf_budgets",
-    )
+    # In whole tokens, so that a leaf whose budget is its size gives every document.
+    whole = budgets.withColumn("budget", F.round("budget").cast("long"))
+    plan = stored(whole.select(*names, F.expr("budget div tokens").alias("full"), F.expr("budget % tokens").alias("rest")), "leaf_budgets")
 
-    def order(epoch: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64("doc_id", epoch, F.lit(seed)), 1)
+    def order(doc_id: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(doc_id, "full", F.lit(seed)), 1)
 
     # The last epoch takes a prefix of the leaf's order: coarse sums find the stretch where it ends, exact ones the end.
-    ranked = sizes.join(plan, names).withColumn("at", order("full")).withColumn("stretch", F.shiftright("at", 63 - COARSE_BITS))
+    ranked = sizes.join(plan, names).withColumn("at", order("doc_id")).withColumn("stretch", F.shiftright("at", 63 - COARSE_BITS))
     before = Window.partitionBy(*names).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (
         ranked.groupBy(*names, "stretch", "rest").agg(F.sum("tokens").alias("sum"))
@@ -110,10 +109,10 @@ def mix(
     )
     # If not even the first document of the stretch fits, the prefix ends with the stretch before.
     ends = ends.select(*names, F.coalesce("last", F.shiftleft("stretch", 63 - COARSE_BITS) - 1).alias("last"))
-    passes = F.col("full") + F.when(order("full") <= F.col("last"), 1).otherwise(0)
+    passes = F.col("full") + F.when(order("row.doc_id") <= F.col("last"), 1).otherwise(0)
     return (
         placed.join(plan.join(ends, names, "left"), names)
-        .withColumn("_passes", passes)
-        .where("_passes > 0")
-        .select(*own, F.explode(F.sequence(F.lit(1), F.col("_passes").cast("int"))).alias("epoch"))
+        .select("row", passes.cast("int").alias("passes"))
+        .where("passes > 0")
+        .select("row.*", F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("epoch"))
     )

@@ -22,16 +22,16 @@ def test_shortages_go_to_siblings_first(spark):
     # 400 documents of 10 words; a budget of 200 documents gives each language 100.  "a" has 20 of its 50, so "b" gets 80.
     docs = words(spark, {("en", "a"): 20, ("en", "b"): 180, ("de", "a"): 100, (None, None): 100})
     got = Counter((r.lang, r.source) for r in mix(docs.where("lang is not null"), levels(), budget=2 / 3, epochs=1).collect())
-    assert got[("en", "a")] == 20 and got[("en", "b")] in (79, 80) and got[("de", "a")] in (99, 100)
+    assert got[("en", "a")] == 20 and got[("en", "b")] == 80 and got[("de", "a")] == 100
     got = Counter(r.lang for r in mix(docs, levels(), budget=0.75, epochs=1).collect())
-    assert all(abs(n - 100) <= 1 for n in got.values()) and set(got) == {"en", "de", None}
+    assert got == {"en": 100, "de": 100, None: 100}
 
 
 def test_epochs_and_weights(spark):
     docs = words(spark, {("en", "a"): 10, ("en", "b"): 90})
     chosen = mix(docs, levels(), weights=[F.lit(1), F.when(F.col("origin") == "a", 3).otherwise(7)], budget=1, epochs=4)
     got = Counter((r.source, r.epoch) for r in chosen.collect())
-    assert [got[("a", e)] for e in (1, 2, 3)] == [10, 10, 10] and 69 <= got[("b", 1)] <= 70
+    assert [got[("a", e)] for e in (1, 2, 3)] == [10, 10, 10] and got[("b", 1)] == 70
     assert chosen.columns == [*docs.columns, "epoch"]
 
 
@@ -53,3 +53,11 @@ def test_mixture_reaches_its_targets(spark):
     total = sum(got.values())
     assert got["article"] == 9000
     assert all(abs(got[c] / total - share) < 0.05 for c, share in {"article": 3 / 6, "long": 2 / 6, "note": 1 / 6}.items())
+
+
+def test_other_columns_come_back_whatever_their_names(spark):
+    names = ["row", "full", "rest", "last", "at", "stretch", "before", "upto", "passes", "budget", "capacity", "weight", "node", "_level0"]
+    docs = words(spark, {("en", "a"): 3}).select("*", *[F.lit(n).alias(n) for n in names])
+    chosen = mix(docs, levels(), budget=1, epochs=1)
+    assert chosen.columns == [*docs.columns, "epoch"]
+    assert all(r[n] == n for r in chosen.collect() for n in names) and chosen.count() == 3
