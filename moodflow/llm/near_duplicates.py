@@ -37,11 +37,12 @@ PACKED = 1 << 20
 # Sets compared in one go; a larger family is compared block against block.
 BLOCK = 1500
 
-# A sketch has a bit for each of 128 random orders of a set's smallest elements.  Sets with
-# similarity s agree on about (1 + s) / 2 of the bits: 115 at 0.8, 70 at 0.1.
+# A sketch has a bit for each of 128 random orders of a set's smallest elements.  Two sets agree on half of the
+# bits by chance and on the more the more alike they are: on about 115 at a similarity of 0.8, or 106 where one
+# set is the other and a quarter more.  The latter is the worst case; fewer than 80 come about once in 10^8 pairs.
 SKETCH_ELEMENTS = 128
 SKETCH_ORDERS = mix(np.arange(1, 129, dtype=np.uint64))
-LEAST_EQUAL_BITS = 88
+LEAST_EQUAL_BITS = 80
 
 # Columns of an incidence matrix that are multiplied at a time.
 COLUMNS = 4096
@@ -309,7 +310,7 @@ def without_near_duplicates(docs: DataFrame, threshold: Fraction = Fraction(4, 5
     Rows count as they are stored: repeated rows are duplicates whatever their
     ids.  ``docs`` must give its rows in the same order each time, as a stored table does.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold, words)
-    spare = stored(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_row")), "spare_documents")
-    return numbered.join(spare, "_row", "left_anti").drop("_row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicate_groups(numbered.select(F.col("number").alias("doc_id"), "row.text"), threshold, words)
+    spare = stored(groups.where("doc_id > component_id").select(F.col("doc_id").alias("number")), "spare_documents")
+    return numbered.join(spare, "number", "left_anti").select("row.*")
