@@ -279,14 +279,6 @@ def training_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_class.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
 
 
-def prepare_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write (text, polarity) for every training post as a headerless CSV and read it back."""
-    labelled = labelled_posts(spark, tables_dir).select("text", "polarity")
-    path = out_dir or work_dir(spark, "labelled_corpus")
-    sinks.write_labelled_corpus(labelled, path)
-    return sinks.read_labelled_corpus(spark, path)
-
-
 # DuckDB restatements; the test suite compares each job with its SQL.
 
 _DECODED = """decoded AS (
@@ -297,8 +289,6 @@ _DECODED = """decoded AS (
 
 DECODED_POLARITY_SQL = f"""WITH {_DECODED} SELECT post_id, text, polarity FROM decoded"""
 
-LABELLED_CORPUS_SQL = f"""WITH {_DECODED} SELECT text, polarity FROM decoded"""
-
 LABEL_BALANCE_SQL = f"""WITH {_DECODED}
 SELECT polarity, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts,
        count(*) / (SELECT count(*) FROM decoded) AS share

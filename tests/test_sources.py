@@ -133,3 +133,18 @@ def test_decode_polarity_by_name_or_position(spark):
     raw = spark.createDataFrame([("0", "a"), ("4", "b"), (" 4", "c"), (None, "d"), ("4.0", "e")], "_c0 string, _c5 string")
     by_position = [r.polarity for r in tw.decode_polarity(raw, 0, keep=[1]).collect()]
     assert by_position == ["negative", "positive", "neutral", "neutral", "neutral"]
+
+
+def test_labelled_corpus_of_a_raw_latin1_file(spark, tmp_path):
+    # Rows made up for the test; the third has no text, the fourth an empty one.
+    raw = (
+        '0,1,now,none,a,"café, ""so"" bad "\n4,2,now,none,b," two\r\nlines"\n2,3,now,none,c,\n 4,4,now,none,d,""\n'
+        "4.0,5,now,none,e,x?\n,6,now,none,f,y\n4,2,now,none,b,again\n4,2,now,none,b,again\n"
+    )
+    (tmp_path / "raw.csv").write_bytes(raw.encode("latin-1"))
+    got = corpus.prepare_labelled_corpus(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out")).collect()
+    expected = [
+        ('café, "so" bad ', "negative"), (" two\r\nlines", "positive"), (None, "neutral"), (None, "neutral"),
+        ("x?", "neutral"), ("y", "neutral"), ("again", "positive"), ("again", "positive"),
+    ]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
