@@ -12,6 +12,10 @@ from typing import NamedTuple
 import numpy as np
 
 
+# Values whose low bits are packed in one go, a multiple of 8.
+PACKED = 1 << 16
+
+
 class EliasFano(NamedTuple):
     low: np.ndarray  # packed low bits, as bytes
     high: np.ndarray  # the row of ones and zeros, in 64-bit words
@@ -24,8 +28,11 @@ def pack(values: np.ndarray) -> EliasFano:
     values = values.astype(np.uint64)
     n, top = len(values), int(values[-1]) + 1 if len(values) else 1
     width = max((top // max(n, 1)).bit_length() - 1, 0)
-    bits = (values[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)
-    low = np.packbits(bits.astype(bool).reshape(-1), bitorder="little")
+    low = [np.zeros(0, np.uint8)]
+    for i in range(0, n, PACKED):
+        bits = np.unpackbits(values[i : i + PACKED].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        low.append(np.packbits(bits[:, :width].reshape(-1), bitorder="little"))
+    low = np.concatenate(low)
     high = np.zeros((n + (top >> width) + 2 + 63) // 64 * 64, bool)
     high[(values >> np.uint64(width)).astype(np.int64) + np.arange(n)] = True
     words = np.packbits(high, bitorder="little").view(np.uint64)

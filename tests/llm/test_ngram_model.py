@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodflow.llm import elias_fano
-from moodflow.llm.ngram_model import Part, Totals, find_runs, score_texts, token_logs
+from moodflow.llm.ngram_model import DISCOUNT, STEPS, Totals, Trie, find_runs, from_steps, score_texts, token_logs
 
 
 @pytest.mark.parametrize("top", [1, 7, 1000, 10**12])
@@ -56,14 +56,50 @@ def test_next_words_add_up_to_one():
     counts = np.bincount(ids, minlength=6)
     totals = Totals(5000, 6, 0.5)
     hashes = np.random.default_rng(4).integers(0, 1 << 63, 7).astype(np.uint64)
-    trained = find_runs(hashes[ids], np.array([0, 5000]), 1)
-    part = Part(trained.contexts, trained.words, trained.times)
-    assert (np.sort(part.times[np.isin(part.contexts, hashes)[(part.keys >> np.uint64(32)).astype(int)]]) == np.sort(counts)).all()
+    trained = find_runs(hashes[ids], np.array([0, 5000]), 60)
+    times = sum(np.bincount(at, minlength=len(trained.words)) for at in trained.at)
+    trie = Trie(np.repeat(trained.contexts, trained.sizes), trained.words, times)
+    assert sorted(trie.counts) == sorted(counts)
     for context in ([], [1], [2], [0, 1], [1, 2], [5, 4]):
         asked = np.array([[*context, w] for w in range(7)])  # the last word never occurred
-        runs = find_runs(hashes[asked.reshape(-1)], np.arange(len(asked) + 1) * asked.shape[1], 1)
-        logs = token_logs(runs, part(runs.contexts, runs.words), totals).reshape(asked.shape)[:, -1]
-        assert abs((10**logs).sum() - 1) < 1e-9
+        runs = find_runs(hashes[asked.reshape(-1)], np.arange(len(asked) + 1) * asked.shape[1], 60)
+        own, rest, found = trie(runs.contexts, runs.sizes, runs.words)
+        every = np.zeros(len(runs.words), np.int64)
+        every[runs.words == 0] = found
+        logs = token_logs(runs, from_steps(own), np.repeat(from_steps(rest), runs.sizes), every[runs.at[0]], totals)
+        total = (10 ** logs.reshape(asked.shape)[:, -1]).sum()
+        assert abs(total - 1) < (1e-9 if not context else 10 ** (len(context) / 2 / STEPS) - 1)
+
+
+def test_scores_equal_a_model_of_plain_counts_up_to_rounding(spark):
+    # Texts made up for the test, of few words, so that many runs repeat.
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(x)}" for x in rng.geometric(0.08, rng.integers(0, 120))) for _ in range(300)] + ["w1 " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).persist()
+    train = [tokens(t) for i, t in enumerate(texts) if i % 3]
+    runs = [Counter(tuple(t[i : i + n]) for t in train for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    contexts = [Counter(), *[Counter() for _ in range(2)]]
+    followers = [Counter(), *[Counter() for _ in range(2)]]
+    for n in (1, 2):
+        for run, times in runs[n].items():
+            contexts[n][run[:-1]] += times
+            followers[n][run[:-1]] += 1
+    total, distinct = sum(runs[0].values()), len(runs[0])
+    once, twice = (sum(x == n for x in runs[0].values()) for n in (1, 2))
+    off = once / (once + 2 * twice) if once and twice else 0.5
+
+    def log(t, i):
+        p = max(runs[0][t[i],] - off, 0) / total + off * distinct / total / (distinct + 1)
+        for n in (1, 2):
+            run = tuple(t[max(i - n, 0) : i + 1])
+            if i >= n and contexts[n][run[:-1]]:
+                p = (max(runs[n][run] - DISCOUNT, 0) + DISCOUNT * followers[n][run[:-1]] * p) / contexts[n][run[:-1]]
+        return math.log10(p)
+
+    for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        t = tokens(texts[r.doc_id])
+        assert abs(r.score - sum(log(t, i) for i in range(len(t)))) <= r.n_tokens / STEPS
+        assert abs(r.score - sum(log(t, i) for i in range(len(t)))) <= 0.02 * r.n_tokens + 0.1
 
 
 def test_a_rare_run_counts_in_a_large_corpus(spark):
@@ -81,4 +117,4 @@ def test_no_rows_and_no_training(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert score_texts(docs.limit(0), docs).collect() == []
     got = score_texts(docs, docs.limit(0)).collect()
-    assert [r.n_known for r in got] == [0, 0] and all(math.isfinite(r.score) for r in got)
+    assert [(r.n_known, r.train_tokens, r.base_score, r.score) for r in got] == [(0, 0, 0, 0)] * 2
