@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from moodflow.llm.words import NOT_ALPHANUMERIC, find_words, hash_words, slices
 
-# Bounds of the training sample and of the model.
+# Bounds of the training sample, and so of the words that the model can have.
 MAX_TOXIC = 4_000
 MAX_UNLABELLED = 10_000
-MAX_WORDS = 500
 
 # A word enters the model if toxic texts hold it this many standard errors more or less often.
 LEAST_DEVIATION = 4.5
@@ -90,30 +89,29 @@ def train(sets: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int =
     u = np.bincount(at[~toxic[row]], minlength=len(words)) / (~toxic).sum()
     both = (p * toxic.sum() + u * (~toxic).sum()) / len(toxic)
     deviation = np.abs(p - u) / np.sqrt(both * (1 - both) * (1 / toxic.sum() + 1 / (~toxic).sum()) + 1e-9)
-    chosen = np.argsort(-deviation, kind="stable")[:MAX_WORDS]
-    chosen = np.sort(chosen[deviation[chosen] >= LEAST_DEVIATION])
+    chosen = np.flatnonzero(deviation >= LEAST_DEVIATION)
     column = np.full(len(words), -1)
     column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(sets), len(chosen) + 1), np.float32)
-    x[:, -1] = 1
     inside = column[at] >= 0
-    x[row[inside], column[at[inside]]] = 1
-    xp, xu = x[toxic], x[~toxic]
+    # Each text holds its words of the model and, for the bias, one more that all texts have.
+    row = np.r_[row[inside], np.arange(len(sets))]
+    column = np.r_[column[at[inside]], np.full(len(sets), len(chosen))]
 
-    w = np.zeros(x.shape[1], np.float32)
+    w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         # The loss of a text is its probability of the wrong class.
-        yp, yu = (1 / (1 + np.exp(-np.clip(m @ w, -30, 30))) for m in (xp, xu))
-        slope_p, slope_u = xp.T @ (yp * (1 - yp)) / len(xp), xu.T @ (yu * (1 - yu)) / len(xu)
+        y = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column]), -30, 30)))
+        yp, yu = y[toxic], y[~toxic]
+        slope_p, slope_u = (np.bincount(column, (y * (1 - y) * m)[row]) / m.sum() for m in (toxic, ~toxic))
         clean_risk = yu.mean() - prior * yp.mean()
         clean_slope = slope_u - prior * slope_p
         gradient = clean_slope - prior * slope_p if clean_risk >= 0 else -clean_slope
         gradient = gradient + 1e-5 * w
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
-        w -= np.float32(rate) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel(words[chosen], w[:-1], float(w[-1]))
 
 
