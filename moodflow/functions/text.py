@@ -233,3 +233,28 @@ def word_runs(text: str | Column) -> Column:
 def is_retweet(text: str | Column) -> Column:
     """True when the raw text starts with the retweet marker 'RT @'; NULL is not."""
     return F.coalesce(_col(text).startswith("RT @"), F.lit(False))
+
+
+# Characters of Windows-1252 for the bytes 0x80 to 0x9F, in byte order; a space marks the five bytes without one.
+WINDOWS_1252 = "€ ‚ƒ„…†‡ˆ‰Š‹Œ Ž  ‘’“”•–—˜™š›œ žŸ"
+_BYTE_CHARS = {c: chr(0x80 + i) for i, c in enumerate(WINDOWS_1252) if c != " "}
+
+
+def repair_misread_utf8(text: str | Column) -> Column:
+    """Undo one reading of UTF-8 as Windows-1252 or Latin-1, separately for each run of non-ASCII characters.
+
+    A run is replaced if its characters stand for bytes that are valid UTF-8, and
+    stays as it is otherwise.  NULL stays NULL.
+    """
+    c = _col(text)
+
+    def repaired(run: Column) -> Column:
+        as_bytes = F.translate(run, "".join(_BYTE_CHARS), "".join(_BYTE_CHARS.values()))
+        decoded = F.try_validate_utf8(F.encode(as_bytes, "ISO-8859-1").cast("string"))
+        return F.when(as_bytes.rlike(r"^[\x{80}-\x{FF}]+$"), F.coalesce(decoded, run)).otherwise(run)
+
+    beyond_ascii = r"[^\x00-\x7F]+"
+    between = F.split(c, beyond_ascii, -1)
+    runs = F.regexp_extract_all(c, F.lit(beyond_ascii), 0)
+    pieces = F.zip_with(between, runs, lambda gap, run: F.concat(gap, F.coalesce(repaired(run), F.lit(""))))
+    return F.when(F.octet_length(c) == F.char_length(c), c).otherwise(F.array_join(pieces, ""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.functions.text import repair_misread_utf8
 from moodflow.functions.time import parse_archive_time, utc_day
 from moodflow.operators import tweets as tw
 from moodflow.sources import schemas, sinks, tables
@@ -74,6 +75,13 @@ def archive_feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repair_archive_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive with texts restored that were read in the wrong encoding, and return it read back."""
+    archive = tables.archive(spark, tables_dir)
+    repaired = archive.withColumn("text", repair_misread_utf8("text"))
+    return sinks.store_table(repaired, out_dir or work_dir(spark, "archive_repaired"))
+
+
 # DuckDB restatements; the test suite compares each job with its SQL.
 
 _PARSED_DAY = (
