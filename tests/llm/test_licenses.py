@@ -40,6 +40,31 @@ def test_each_statement_form_alone(spark):
     assert {r.text: [h.label for h in r.licenses] for r in got} == {t: [label] for t, label in texts.items()}
 
 
+def test_license_texts_notices_and_choices(spark):
+    # Openings of license texts and usual notices, and made-up statements.
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+        "Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or": "gpl-3",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "0bsd",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "licensed under the GPL": "gpl", "Licensed under MIT or Apache-2.0": "apache-2,mit", "under the terms of the BSD license": "bsd",
+        "We redistribute surplus food, and permission is hereby granted to enter.": "", "The artist took an exam at MIT under supervision.": "",
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: ",".join(sorted({h.label for h in r.licenses})) for r in got} == texts
+
+
+def test_columns_named_like_inner_ones_come_back(spark):
+    row = {"text": "the ISC licence", "words": 1, "rules": "a", "hits": None, "present": 2.5, "row": "b", "_words": "c"}
+    docs = spark.createDataFrame([tuple(row.values())], "text string, words int, rules string, hits string, present double, row string, _words string")
+    got = find_licenses(docs).first().asDict()
+    assert {k: got[k] for k in row} == row and len(got["licenses"]) == 1
+
+
 def test_phrases_in_all_documents(spark, medium_tables):
     got = {r.doc_id: r for r in license_statements(spark, medium_tables).collect()}
     docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
