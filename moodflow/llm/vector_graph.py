@@ -23,6 +23,7 @@ CANDIDATES = 48  # from which they are chosen
 LAYER_RATIO = 16
 BEAM = 96  # length of the list kept in layer 0
 BLOCK = 256
+QUERY_ROWS = 65536  # about so many queries meet a shard's graph in one task
 
 GRAPH = "shard long, dimension int, ids binary, owner binary, vectors binary, layers array<binary>, links array<binary>"
 FOUND = "query_id long, vec_id long, score double"
@@ -187,15 +188,20 @@ def build_graphs(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     )
 
 
-def search(graphs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def search(graphs: DataFrame, queries: DataFrame, k: int = 10, query_rows: int = QUERY_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest vectors found for each query (vec_id, embedding), by Euclidean distance.
 
     A query does not find itself (its own id).  Equal distances go by the smaller
-    id.  Repeated ids count once.  Unusable queries have no rows.
+    id.  Repeated ids count once.  Unusable queries have no rows.  Queries meet a graph
+    in blocks of about ``query_rows``, so no task holds all of them.
     """
     shards = graphs.agg(F.max("shard")).first()[0]
-    asked = usable(queries).dropDuplicates(["vec_id"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0)))).withColumn("shard", F.col("shard").cast("long"))
-    parts, keys = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["shard", "dimension"]
+    asked = usable(queries).dropDuplicates(["vec_id"])
+    blocks = max(-(-asked.count() // query_rows), 1)
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards or 0).cast("long")))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("shard", every_shard)
+    graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    parts, keys = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["shard", "dimension", "block"]
     found = (
         graphs.repartition(parts, *keys).groupBy(*keys).cogroup(asked.repartition(parts, *keys).groupBy(*keys))
         .applyInArrow(lambda own, block: _search(own, block, k), FOUND)

@@ -13,7 +13,7 @@ def test_recall_over_several_shards(spark):
     points[100:400] = points[100]  # many rows with one vector
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
     got: dict[int, list] = {}
-    for r in search(build_graphs(vectors, shard_rows=800), vectors.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+    for r in search(build_graphs(vectors, shard_rows=800), vectors.where("vec_id % 50 = 0"), query_rows=25).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     hits = 0
     for q in range(0, 3000, 50):
