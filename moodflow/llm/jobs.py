@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodflow.llm import (
     digest_index,
+    held_out_gain,
     language,
     licenses,
     mixing,
@@ -87,6 +88,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def held_out_ngram_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, what context adds to the prediction of words in every seventh document, by all the others."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return held_out_gain.context_gain(docs, F.col("doc_id") % 7 == 0, "source")
+
+
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License statements in every document: where plain phrases stand, and the labels of all rules."""
     found = licenses.find_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
