@@ -58,6 +58,12 @@ def test_influence_settles_in_a_closed_circle_and_without_any_links(spark):
     assert influence.influence(accounts.limit(0), links.limit(0)).count() == 0
 
 
+def test_a_pass_brings_no_accounts_to_the_driver(spark):
+    state = spark.range(9).selectExpr("id account", "1.0D total", "1.0D arrived")
+    weighted = spark.range(9).selectExpr("id source", "8 - id target", "0.85D part")
+    assert "Broadcast" not in influence._follow(state, weighted)._jdf.queryExecution().executedPlan().toString()
+
+
 def cheapest_division(used: list[int], posts: list[int]) -> list[tuple[int, int, int]]:
     """Every division of the hours into calm and burst, tried one after another."""
     p, n = sum(used) / sum(posts), len(used)
