@@ -10,7 +10,7 @@ across tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions import text as tx
@@ -98,23 +98,28 @@ def _normalized_words(text_col):
     return F.filter(words, lambda w: w != "")
 
 
+def _latest_words(spark: SparkSession, tables_dir: str, words: Column) -> DataFrame:
+    """The array ``words`` of each distinct post at its latest landing.
+
+    Words hold no spaces, so they travel as one string, which takes a third of an array's memory.
+    """
+    posts = latest_features(spark, tables_dir, {"words": F.array_join(words, " ")})
+    return posts.select(F.array_remove(F.split("words", " ", -1), "").alias("words"))
+
+
 def _post_item_counts(posts: DataFrame, items: str, item: str) -> DataFrame:
     """(item, n, n_posts): occurrences and posts holding each item of an array column.
 
-    ``posts`` comes out of the per-id dedupe, so it is already partitioned by id
-    and the per-(id, item) count needs no shuffle; the per-item step is a partial
-    then final aggregate.
+    ``posts`` has one row per post.  An item's first place in the array counts the
+    post, so a task holds one sum for each item and none for each post.
     """
-    per_post = posts.select("id", F.explode(items).alias(item)).groupBy("id", item).agg(
-        F.count(F.lit(1)).alias("_occ")
-    )
-    return per_post.groupBy(item).agg(F.sum("_occ").alias("n"), F.count(F.lit(1)).alias("n_posts"))
+    marked = F.transform(items, lambda x, i: F.struct(x.alias(item), (F.array_position(items, x) == i + 1).alias("first")))
+    return posts.select(F.inline(marked)).groupBy(item).agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("n_posts"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent normalized words over distinct posts; ties by word."""
-    posts = latest_features(spark, tables_dir, {"words": _normalized_words(F.col("text"))})
-    counts = _post_item_counts(posts, "words", "word")
+    counts = _post_item_counts(_latest_words(spark, tables_dir, _normalized_words(F.col("text"))), "words", "word")
     return top_k(counts, k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n", "n_posts")
 
 
@@ -152,14 +157,10 @@ def word_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent normalized words that no lexicon word equals (hashtags left out)."""
     words = F.filter(_normalized_words(F.col("text")), lambda w: ~w.startswith("#"))
-    posts = latest_features(spark, tables_dir, {"words": words})
-    per_post = posts.select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(
-        F.count(F.lit(1)).alias("_occ")
-    )
+    counts = _post_item_counts(_latest_words(spark, tables_dir, words), "words", "word")
     lexicon_words = lx.load_lexicon(tables.lexicon_lines(spark, tables_dir)).select("word")
-    unmatched = lookup_join(per_post, lexicon_words, "word", "left_anti")
-    counts = unmatched.groupBy("word").agg(F.sum("_occ").alias("n"), F.count(F.lit(1)).alias("n_posts"))
-    return top_k(counts, k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n", "n_posts")
+    unmatched = lookup_join(counts, lexicon_words, "word", "left_anti")
+    return top_k(unmatched, k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n", "n_posts")
 
 
 def lexicon_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
