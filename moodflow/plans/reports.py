@@ -141,14 +141,9 @@ def top_mentions(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame
 
 def word_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each lexicon word that occurs: matching tokens, posts and total score contributed."""
-    posts = latest_features(spark, tables_dir, {"words": _normalized_words(F.col("text"))})
-    per_post = posts.select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(
-        F.count(F.lit(1)).alias("_occ")
-    )
+    counts = _post_item_counts(_latest_words(spark, tables_dir, _normalized_words(F.col("text"))), "words", "word")
     lexicon = feed_lexicon(spark, tables_dir).where(F.col("word").rlike(lx.MATCHABLE_WORD))
-    matched = lookup_join(per_post, lexicon, "word", "inner")
-    out = matched.groupBy("word", "score").agg(F.sum("_occ").alias("n"), F.count(F.lit(1)).alias("n_posts"))
-    return out.select(
+    return lookup_join(counts, lexicon, "word", "inner").select(
         "word", F.col("score").cast("int").alias("score"), "n", "n_posts",
         (F.col("score").cast("long") * F.col("n")).alias("total"),
     )

@@ -58,7 +58,7 @@ def test_report_matches_its_sql(spark, medium_tables, job, sql):
     assert_same_rows(job(spark, medium_tables), sql, medium_tables)
 
 
-@pytest.mark.parametrize("report", [reports.top_words, reports.unmatched_words])
+@pytest.mark.parametrize("report", [reports.top_words, reports.word_contributions, reports.unmatched_words])
 def test_word_reports_hold_no_sum_for_each_post_and_word(spark, small_tables, report):
     plan = report(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "keys=[word#" in plan and not re.search(r"keys=\[id#\d+L?, word#", plan)
