@@ -6,8 +6,11 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from moodflow.llm import near_duplicates
 from moodflow.llm.near_duplicates import near_duplicate_groups
 
 
@@ -64,3 +67,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted((str(r.doc_id), str(r.component_id), r.links) for r in near_duplicate_groups(docs).collect())
     assert got == [("1", "1", 2), ("1", "1", 2), ("2", "2", 0), ("None", "1", 2), ("None", "None", 0)]
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_only_a_phrase_form_no_family():
+    draw = np.random.default_rng(4)
+    phrase = draw.integers(0, 1 << 63, 5, np.uint64)
+    sets = [np.unique(np.r_[phrase, draw.integers(0, 1 << 63, 200, np.uint64)]) for _ in range(1000)]
+    sketches = np.array([near_duplicates.sketch(s) for s in [*sets, sets[0][:-9]]])
+    rows = {"signature": np.zeros(len(sketches), np.int64), "content": np.arange(len(sketches))}
+    edges = near_duplicates._near_pairs(pa.table(rows | dict(zip(near_duplicates.SKETCH, sketches.T))))
+    found = list(zip(edges.column("a").to_pylist(), edges.column("b").to_pylist()))
+    assert (1000, 0) in found and len(found) < 10
