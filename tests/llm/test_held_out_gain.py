@@ -6,8 +6,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from moodflow.llm import held_out_gain, ngram_model
 from moodflow.llm.held_out_gain import context_gain
 
 
@@ -52,3 +55,10 @@ def test_gain_equals_a_plain_count(spark):
     assert got == expected(rows)
     assert got["odd"][2] < min(got[s][2] for s in ("a", "b", None)) / 2
     assert context_gain(docs.limit(0), docs.doc_id % 7 == 0, "source").count() == 0
+
+
+def test_a_word_takes_few_bytes_on_its_way():
+    words = [f"word{n}" for n in np.random.default_rng(2).integers(0, 5000, 60_000)]
+    batch = pa.record_batch({"text": [" ".join(words)], "trains": [True], "asked": [False], "_row": [0]})
+    sent = ngram_model.send_runs(iter([batch]), 8, held_out_gain.CONTEXT_BITS, held_out_gain.WORD_BITS, held_out_gain._words)
+    assert sum(message.nbytes for message in sent) < 32 * len(words)  # for its runs of one, two and three words
