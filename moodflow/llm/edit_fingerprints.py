@@ -31,16 +31,26 @@ PERIOD = 1 << 13
 # Characters walked over in one go.
 SLICE = 4 << 20
 
+# Texts are laid out in blocks of so many characters.
+BLOCK = 64
+
 
 @cache
 def stays() -> np.ndarray:
     """For each step and kind of character, how many steps the walk spends there, this one included."""
     moves = np.random.default_rng(11).random((PERIOD, 256)) < 0.5
     moves[-1] = True
-    found = np.ones((PERIOD, 256), np.int32)
+    found = np.ones((PERIOD, 256), np.int64)
     for step in range(PERIOD - 2, -1, -1):
         found[step] = np.where(moves[step], 1, found[step + 1] + 1)
-    return found.reshape(-1)
+    return found
+
+
+@cache
+def advances() -> np.ndarray:
+    """``stays`` in units of a table row, with as many rows of the next period as a walk can enter within a block."""
+    table = stays()
+    return np.concatenate([table, table[: BLOCK * int(table.max())]]).reshape(-1) << 8
 
 
 @cache
@@ -56,24 +66,35 @@ def places() -> np.ndarray:
 
 def walk(texts: list[np.ndarray]) -> list[np.ndarray]:
     """For each text (code points), the step at which its walk leaves each character."""
-    order = np.argsort([-len(t) for t in texts], kind="stable")
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     lengths = np.array([len(texts[i]) for i in order], np.int64)
-    flat = np.concatenate([texts[i] for i in order]).astype(np.int64)
-    kinds = (flat * 0x9E3779B1 >> 7) & 255
-    begin = np.cumsum(lengths) - lengths
-    left = np.zeros(len(flat), np.int64)
-    step = np.zeros(len(order), np.int64)
-    table = stays()
+    blocks = -(-lengths // BLOCK)
+    first = np.cumsum(blocks) - blocks
+    flat = np.zeros(int(blocks.sum()) * BLOCK, np.uint8)
+    for i, b in zip(order, first.tolist()):
+        flat[b * BLOCK : b * BLOCK + len(texts[i])] = texts[i] * np.uint32(0x9E3779B1) >> np.uint32(7) & np.uint32(255)
+    kinds = flat.reshape(-1, BLOCK)
+    left = np.zeros(kinds.shape, np.int64)
+    table = advances()
+    done = np.zeros(len(order), np.int64)
     # All texts walk at once, a character at a time; the shorter ones drop out at the end of the list.
-    active = np.searchsorted(-lengths, -np.arange(1, (lengths[0] if len(lengths) else 0) + 1), "right")
-    for at, n in enumerate(active.tolist()):
-        here = begin[:n] + at
-        own = step[:n]
-        own += table[((own & (PERIOD - 1)) << 8) + kinds[here]]
-        left[here] = own
-    found: list[np.ndarray] = [left[:0]] * len(texts)
-    for i, b, n in zip(order, begin, lengths):
-        found[i] = left[b : b + n]
+    for k in range(int(blocks[0]) if len(blocks) else 0):
+        n = int(np.searchsorted(-blocks, -k, "left"))
+        here = kinds[first[:n] + k].T.astype(np.int64, order="C")
+        rows = np.empty((BLOCK + 1, n), np.int64)
+        rows[0] = (done[:n] & (PERIOD - 1)) << 8
+        at, stay = np.empty(n, np.int64), np.empty(n, np.int64)
+        for before, after, kind in zip(rows, rows[1:], here):
+            np.add(before, kind, out=at)
+            table.take(at, out=stay, mode="clip")
+            np.add(before, stay, out=after)
+        steps = (rows[1:] - rows[0] >> 8) + done[:n]
+        left[first[:n] + k] = steps.T
+        done[:n] = steps[-1]
+    leaves = left.reshape(-1)
+    found = [leaves[:0]] * len(texts)
+    for i, b in zip(order, first.tolist()):
+        found[i] = leaves[b * BLOCK : b * BLOCK + len(texts[i])]
     return found
 
 
@@ -102,7 +123,9 @@ def fingerprints(texts: list[str | None]) -> list[str]:
 def _add(batches: Iterator[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch, next(iter(columns))):
-            found = [pa.array(fingerprints(rows.column(text).to_pylist()), pa.string()) for text in columns]
+            # The columns' texts walk together: a walk takes as long as its longest text, however few the others are.
+            both = fingerprints([t for text in columns for t in rows.column(text).to_pylist()])
+            found = [pa.array(both[i * rows.num_rows : (i + 1) * rows.num_rows], pa.string()) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*rows.schema.names, *columns.values()])
 
 

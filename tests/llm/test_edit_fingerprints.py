@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from moodflow.llm.edit_fingerprints import SLOTS, fingerprints, likeness, similar_pairs, with_fingerprints
+import numpy as np
+import pyarrow as pa
+
+from moodflow.llm import edit_fingerprints
+from moodflow.llm.edit_fingerprints import BLOCK, PERIOD, SLOTS, fingerprints, likeness, similar_pairs, stays, walk, with_fingerprints
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -35,6 +39,28 @@ def test_odd_texts():
     assert fingerprints([]) == []
 
 
+def test_walks_of_many_texts_are_those_of_each_character_by_character():
+    rng = random.Random(3)
+    lengths = [0, 1, BLOCK - 1, BLOCK, BLOCK + 1, 700, 2 * PERIOD, 0, 5]
+    texts = [np.array([rng.choice([97, 98, 233, 0x1F600]) for _ in range(n)], "<u4") for n in lengths]
+    for text, found in zip(texts, walk(texts), strict=True):
+        step, leaves = 0, []
+        for c in text.tolist():
+            step += int(stays()[step % PERIOD, c * 0x9E3779B1 >> 7 & 255])
+            leaves.append(step)
+        assert found.tolist() == leaves
+
+
+def test_columns_walk_together(monkeypatch):
+    walks = []
+    monkeypatch.setattr(edit_fingerprints, "walk", lambda texts: walks.append(len(texts)) or walk(texts))
+    batch = pa.RecordBatch.from_pydict({"a": ["one", None, "three"], "b": ["four", "one", ""]})
+    (found,) = edit_fingerprints._add(iter([batch]), {"a": "fa", "b": "fb"})
+    assert walks == [6]
+    assert found.column("fa").to_pylist() == fingerprints(["one", None, "three"])
+    assert found.column("fb").to_pylist() == fingerprints(["four", "one", ""])
+
+
 def test_pairs_of_copies(spark):
     rng = random.Random(2)
     text = "".join(rng.choices("etaoin shrdlu", k=3000))
